@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 # precomposed Spanish letters with acute accent or tilde in both cases.
 SPANISH_ALPHABET = "a-zA-Z0-9áéíóúñÁÉÍÓÚÑ "
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -47,9 +50,9 @@ def tokenize(col) -> Column:
     """
     c = _col(col)
     trimmed = F.rtrim(c)
-    return (F.when(c.isNull(), EMPTY_STRINGS)
+    return (F.when(c.isNull(), empty_strings())
             .when(c == "", F.array(F.lit("")))
-            .when(trimmed == "", EMPTY_STRINGS)
+            .when(trimmed == "", empty_strings())
             .otherwise(F.split(trimmed, " ", -1)))
 
 
