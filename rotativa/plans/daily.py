@@ -73,10 +73,10 @@ class DailyLoader:
     def stage(self, silver: DataFrame, days: list[str], run_time=None) -> None:
         """Write the three staging tables for ``days``; the top rows are computed once."""
         rt = _run_time_column(run_time)
-        top = counting.top_topics_per_day(counting.topic_counts(silver), self.k)
-        self.warehouse.replace_staging(
-            "staging_fact_topics_count",
-            top.select("date", "newspaper", "topic", "topic_count", rt.alias("creation_date")), days)
+        top = (counting.top_topics_per_day(counting.topic_counts(silver), self.k)
+               .select("date", "newspaper", "topic", "topic_count", rt.alias("creation_date"))
+               .checkpoint(eager=True))
+        self.warehouse.replace_staging("staging_fact_topics_count", top, days)
         staged = self.warehouse.staging("staging_fact_topics_count", days)
         newspapers = (silver.where(F.col("newspaper").isNotNull()).select("date", "newspaper").distinct()
                       .withColumn("creation_date", rt))
