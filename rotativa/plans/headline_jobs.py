@@ -227,3 +227,19 @@ def approx_distinct_terms(spark: SparkSession, root: str, rsd: float = 0.01) ->
         F.approx_count_distinct(F.when(~is_bigram, F.col("t")), rsd).cast("long").alias("distinct_tokens"),
         F.approx_count_distinct(F.when(is_bigram, F.col("t")), rsd).cast("long").alias("distinct_bigrams"),
     )
+
+
+# ----- similarity -----------------------------------------------------------------
+
+def story_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's headlines grouped into stories linked by shared word pairs."""
+    from rotativa.operators import similarity
+
+    return similarity.story_clusters(common.silver(spark, root))
+
+
+def near_duplicate_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Same-day headline pairs whose word sets are at least 80% alike (Jaccard)."""
+    from rotativa.operators import similarity
+
+    return similarity.near_duplicates(common.silver(spark, root))
