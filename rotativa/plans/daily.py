@@ -118,8 +118,14 @@ class DailyLoader:
 
     def load_days(self, silver: DataFrame, days: list[str], run_time=None) -> LoadReport:
         days = sorted(set(days))
-        nulls = silver.where(F.col("newspaper").isNull()).count()
-        self.stage(silver, days, run_time)
+        # Silver is read three times below; keep it cached for this load only. A lost
+        # executor's blocks are rebuilt from the silver files.
+        silver = silver.persist()
+        try:
+            nulls = silver.where(F.col("newspaper").isNull()).count()
+            self.stage(silver, days, run_time)
+        finally:
+            silver.unpersist()
         new_np, new_tp = self.load_dimensions(days)
         facts = self.load_facts(days)
         self.finish(days, run_time)
