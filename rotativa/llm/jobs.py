@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import simhash
+from rotativa.llm import sharding, simhash, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +16,20 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, at most two differing bits."""
     groups = simhash.near_duplicate_groups(_table(spark, root, "documents"), shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def byte_balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of near-equal bytes; shards do not grow by a key rule."""
+    return (sharding.shard_documents(_table(spark, root, "documents"), shards=8)
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))
+
+
+#: Hosts and sections that are settled by hand, whatever words their addresses hold.
+URL_RULES = (urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"),
+             urls.Rule("block", "example.com/de/"), urls.Rule("allow", "org/fr/"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block for the url of every page, by rule or else by vocabulary."""
+    return urls.judge_urls(_table(spark, root, "pages"), URL_RULES)
