@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import sharding, simhash, urls
+from rotativa.llm import packing, sharding, simhash, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +35,10 @@ URL_RULES = (urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"),
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block for the url of every page, by rule or else by vocabulary."""
     return urls.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of at most 1024 tokens; ``ids_crc32`` identifies the ids."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.tokenised_pieces(_table(spark, root, "documents"), tokenizer)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
