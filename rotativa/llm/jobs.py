@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import packing, sharding, simhash, urls
+from rotativa.llm import packing, repeats, sharding, simhash, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +42,10 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.tokenised_pieces(_table(spark, root, "documents"), tokenizer)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps after 50-word passages of earlier documents are taken out."""
+    kept = repeats.remove_repeats(_table(spark, root, "documents"))
+    spaced = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
