@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import packing, repeats, sharding, simhash, urls
+from rotativa.llm import decontaminate, packing, repeats, sharding, simhash, toxicity, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,26 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     kept = repeats.remove_repeats(_table(spark, root, "documents"))
     spaced = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its place and number of edits."""
+    return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def _hash_share(parts: int) -> Column:
+    """A document's part by the checksum of its id, to hold rows out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from four fifths of the ids; the others stay held out."""
+    return toxicity.learn(docs.where(_hash_share(5) != 0), labels.where(_hash_share(5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned without the held-out ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, _table(spark, root, "labels")))
+    return scored.select("doc_id", (_hash_share(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
