@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import decontaminate, packing, repeats, sharding, simhash, toxicity, urls
+from rotativa.llm import (chat, decontaminate, embeddings, language, packing, repeats, sharding, simhash,
+                          toxicity, urls)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,6 +70,24 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned without the held-out ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity_model(docs, _table(spark, root, "labels")))
-    return scored.select("doc_id", (_hash_share(5) == 0).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    model = toxicity_model(docs, _table(spark, root, "labels"))
+    return (docs.select("doc_id", (_hash_share(5) == 0).alias("held_out"),
+                        toxicity.toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    model = language.learn(docs.where(_hash_share(3) != 1))
+    return language.identify_languages(docs, model).withColumn("held_out", _hash_share(3) == 1)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of the embeddings whose cosine is at least 0.93."""
+    return embeddings.near_duplicate_vectors(_table(spark, root, "embeddings"), threshold=0.93)
+
+
+def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as training text from each participant's point of view."""
+    return chat.rotate_perspectives(_table(spark, root, "conversations"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -115,13 +115,13 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None,
     return fit(examples(confirmed, toxic_examples), examples(texts.select("doc_id"), unlabelled_examples), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, 0 to 1; null and empty texts score as a text without known words."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """The probability, 0 to 1, that a text is toxic; null and empty texts have no known words."""
+    shared = SparkSession.active().sparkContext.broadcast(tuple(model))
 
     @pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         own = ToxicityModel(*shared.value)
         return pd.Series([own.score(text) for text in texts], dtype=float)
 
-    return docs.withColumn("score", scores("text"))
+    return scores(text)
