@@ -8,6 +8,7 @@ where a model begins to learn the examples by heart (non-negative PU learning).
 
 from __future__ import annotations
 
+import math
 from itertools import chain
 from typing import NamedTuple
 
@@ -24,32 +25,49 @@ from rotativa.llm.words import letter_words
 TOXIC_EXAMPLES = 5_000
 UNLABELLED_EXAMPLES = 15_000
 #: Features are kept whose share in toxic examples is so many standard errors off that in the others.
-LEAST_DEVIATION = 4.0
+LEAST_DEVIATION = 3.5
 STEM_BYTES = (4, 5, 6)
-STEPS, RATE, DECAY = 200, 0.1, 1e-4
+STEPS, RATE, DECAY = 400, 0.1, 1e-5
+REMEMBERED_WORDS = 500_000
+
+
+def _hashes(word: bytes) -> list[int]:
+    """One feature for the word and one for each of its beginnings."""
+    return [xxhash.xxh3_64_intdigest(word),
+            *(xxhash.xxh3_64_intdigest(b"^" + word[:n]) for n in STEM_BYTES if len(word) >= n)]
 
 
 def features(text: str | None) -> np.ndarray:
-    """Hashes of the text's different words and of their first letters."""
-    words = set(letter_words(text))
-    stems = {b"^" + word[:n] for n in STEM_BYTES for word in words if len(word) >= n}
-    found = chain(map(xxhash.xxh3_64_intdigest, words), map(xxhash.xxh3_64_intdigest, stems))
-    return np.fromiter(found, dtype=np.uint64, count=len(words) + len(stems))
+    """The features of all words of a text, as often as they occur."""
+    words = letter_words(text)
+    hashes = {word: _hashes(word) for word in set(words)}
+    return np.fromiter(chain.from_iterable(map(hashes.__getitem__, words)), dtype=np.uint64)
 
 
 class ToxicityModel(NamedTuple):
-    """Weights by feature, in ascending order of the features' hashes, and a bias."""
+    """A weight for each known feature, and a bias."""
 
-    known: np.ndarray
-    weights: np.ndarray
+    weights: dict[int, float]
     bias: float
 
+
+class Scorer(dict):
+    """Scores texts with one model; holds the summed weights of the words met last."""
+
+    def __init__(self, model: ToxicityModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = weight = sum(self.model.weights.get(h, 0.0) for h in _hashes(word))
+        return weight
+
     def score(self, text: str | None) -> float:
-        """The probability that the text is toxic; a text without known words has the bias alone."""
-        found = features(text)
-        at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
-        total = self.bias + float(self.weights[at][self.known[at] == found].sum()) if len(self.known) else self.bias
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        """The probability that the text is toxic; one without known words has the bias alone."""
+        total = self.model.bias + sum(map(self.__getitem__, letter_words(text)))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
 def _telling(in_toxic: np.ndarray, in_all: np.ndarray, toxic: int, documents: int) -> np.ndarray:
@@ -58,22 +76,36 @@ def _telling(in_toxic: np.ndarray, in_all: np.ndarray, toxic: int, documents: in
     return np.abs(in_toxic - expected) >= LEAST_DEVIATION * np.sqrt(expected) + 1
 
 
+def _calibrated_bias(scores: np.ndarray, prior: float) -> float:
+    """The bias with which unlabelled text is toxic with the prior's probability on average."""
+    low, high = -30.0, 30.0
+    for _ in range(50):
+        bias = (low + high) / 2
+        too_high = len(scores) and (1 / (1 + np.exp(-np.clip(scores + bias, -30, 30)))).mean() > prior
+        low, high = (low, bias) if too_high else (bias, high)
+    return bias if len(scores) else math.log(prior / (1 - prior))
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
     """A logistic model that minimises the non-negative PU risk, by Adam on the whole sample."""
     rows = [*toxic, *unlabelled]
     is_toxic = np.arange(len(rows)) < len(toxic)
-    known, column = np.unique(np.concatenate([*rows, np.empty(0, np.uint64)]), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    counted = [np.unique(own, return_counts=True) for own in rows]
+    known, column = np.unique(np.concatenate([*(own for own, _ in counted), np.empty(0, np.uint64)]),
+                              return_inverse=True)
+    row = np.repeat(np.arange(len(rows)), [len(own) for own, _ in counted])
     told = _telling(np.bincount(column, is_toxic[row], len(known)), np.bincount(column, minlength=len(known)),
                     len(toxic), len(rows))
-    row, column, known = row[told[column]], (np.cumsum(told) - 1)[column[told[column]]], known[told]
+    kept = told[column]
+    times = np.concatenate([*(n for _, n in counted), np.empty(0, np.int64)])[kept].astype(float)
+    row, column, known = row[kept], (np.cumsum(told) - 1)[column[kept]], known[told]
     share_toxic = prior * is_toxic / max(1, len(toxic))
     share_unlabelled = ~is_toxic / max(1, len(unlabelled))
 
     weights, mean, square = (np.zeros(len(known) + 1) for _ in range(3))
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, STEPS + 1):
-        score = weights[-1] + np.bincount(row, weights[column], minlength=len(rows))
+        score = weights[-1] + np.bincount(row, times * weights[column], minlength=len(rows))
         as_toxic = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         loss_if_clean = np.logaddexp(0, score)
         clean_risk = (share_unlabelled - share_toxic) @ loss_if_clean
@@ -81,12 +113,13 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
             slope = share_toxic * (as_toxic - 1) + (share_unlabelled - share_toxic) * as_toxic
         else:
             slope = (share_toxic - share_unlabelled) * as_toxic
-        gradient = np.append(np.bincount(column, slope[row], minlength=len(known)), slope.sum())
+        gradient = np.append(np.bincount(column, times * slope[row], minlength=len(known)), slope.sum())
         gradient[:-1] += DECAY * weights[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
         weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return ToxicityModel(known, weights[:-1], float(weights[-1]))
+    others = np.bincount(row, times * weights[column], minlength=len(rows))[~is_toxic]
+    return ToxicityModel(dict(zip(known.tolist(), weights.tolist())), _calibrated_bias(others, prior))
 
 
 def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None,
@@ -118,10 +151,12 @@ def learn(docs: DataFrame, labels: DataFrame, prior: float | None = None,
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The probability, 0 to 1, that a text is toxic; null and empty texts have no known words."""
     shared = SparkSession.active().sparkContext.broadcast(tuple(model))
+    held: list[Scorer] = []  # one in each worker
 
     @pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        own = ToxicityModel(*shared.value)
-        return pd.Series([own.score(text) for text in texts], dtype=float)
+        if not held:
+            held.append(Scorer(ToxicityModel(*shared.value)))
+        return pd.Series([held[0].score(text) for text in texts], dtype=float)
 
     return scores(text)
