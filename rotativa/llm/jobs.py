@@ -47,7 +47,7 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What every document keeps after 50-word passages of earlier documents are taken out."""
-    kept = repeats.remove_repeats(_table(spark, root, "documents"))
+    kept = repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     spaced = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 

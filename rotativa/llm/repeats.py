@@ -19,18 +19,17 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rotativa.sources.scratch import stored
 
 WINDOW_WORDS = 50
 PAIR_ROUNDS = 2
-PHRASE_RUNS = 8
+PHRASE_RUNS = 10
 #: A symbol holds at most 2 ** PAIR_ROUNDS runs, so a phrase holds fewer than this many more.
 LONGEST_SYMBOL = 2 ** PAIR_ROUNDS
 #: Text is parsed in batches of about so many words, whatever the length of the documents.
@@ -106,7 +105,7 @@ def shared_marks(words: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.
     bounds = np.r_[0, np.cumsum(sizes + 1)]
     run_starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
     runs = words[run_starts]
-    runs_in_window = window - window // 5
+    runs_in_window = window - window // 10
     reach = runs_in_window - 2 - 2 * (LONGEST_SYMBOL - 1)
     width = reach - (PHRASE_RUNS + LONGEST_SYMBOL - 1) + 1
 
@@ -142,10 +141,10 @@ def shared_marks(words: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """Slices of the batches with their words (of the first column), bounded by words rather than rows."""
+    """Slices of the batches with the words of their column ``text``, bounded by words rather than rows."""
     for batch in batches:
         words, held, start = [], 0, 0
-        for row, text in enumerate(batch.column(0)):
+        for row, text in enumerate(batch["text"].cast(pa.binary())):
             words.append((text.as_py() or b"").split())
             held += len(words[-1])
             if held >= BATCH_WORDS or row + 1 == len(batch):
@@ -154,40 +153,42 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
 
 
 def _marks(texts: DataFrame, window: int) -> DataFrame:
-    """(key, doc_id, text_key, first, last) of every document's shared_marks."""
+    """(key, text_key, doc_id, text_tag, first, last) of every document's shared_marks."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _word_batches(batches):
-            separators = [b"\n%d %d" % (i, k or 0) for i, k in enumerate(batch.column(2).to_pylist())]
+            separators = [b"\n%d %d" % (i, k) for i, k in enumerate(batch["text_key"].to_pylist())]
             names = _names([w for own, end in zip(words, separators) for w in (*own, end)])
             key, doc, first, last = shared_marks(names, np.array(list(map(len, words))), window)
+            own = [batch[c].take(pa.array(doc)) for c in ("text_key", "doc_id", "text_tag")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column(1).take(pa.array(doc)), batch.column(2).take(pa.array(doc)),
-                 pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                ["key", "doc_id", "text_key", "first", "last"])
+                [pa.array(key.view(np.int64)), *own, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                ["key", "text_key", "doc_id", "text_tag", "first", "last"])
 
-    return texts.select("text", "doc_id", "text_key").mapInArrow(
-        mark, "key long, doc_id long, text_key long, first int, last int")
+    return (texts.where("doc_id is not null")
+            .select("text", F.xxhash64("text").alias("text_key"), "doc_id", "text_tag")
+            .mapInArrow(mark, "key long, text_key long, doc_id long, text_tag short, first int, last int"))
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """(window_key, doc_id, text_key, at) for the windows that start within a document's ``spans``."""
+    """(window_key, doc_id, text_tag, at) for the windows that start within a document's ``spans``."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _word_batches(batches):
-            for row, own in enumerate(words):
-                edges = np.zeros(len(own) + 2, dtype=np.int64)
-                spans = batch.column(3)[row].values
-                np.add.at(edges, spans.field("first").to_numpy(), 1)
-                np.add.at(edges, spans.field("last").to_numpy() + 1, -1)
-                at = np.flatnonzero(np.cumsum(edges))
-                key = _span_hashes(_names(own), at, at + window)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), *(pa.repeat(batch.column(c)[row], len(at)) for c in (1, 2)),
-                     pa.array(at.astype(np.int32))], ["window_key", "doc_id", "text_key", "at"])
-
-    return texts.select("text", "doc_id", "text_key", "spans").mapInArrow(
-        hashes, "window_key long, doc_id long, text_key long, at int")
+        for batch in batches:
+            marked = batch.filter(batch["spans"].is_valid())
+            for part, words in _word_batches([marked]):
+                for row, own in enumerate(words):
+                    edges = np.zeros(len(own) + 2, dtype=np.int64)
+                    spans = part["spans"][row].values
+                    np.add.at(edges, spans.field("first").to_numpy(), 1)
+                    np.add.at(edges, spans.field("last").to_numpy() + 1, -1)
+                    at = np.flatnonzero(np.cumsum(edges))
+                    key = _span_hashes(_names(own), at, at + window)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), *(pa.repeat(part[c][row], len(at)) for c in ("doc_id", "text_tag")),
+                         pa.array(at.astype(np.int32))], ["window_key", "doc_id", "text_tag", "at"])
+
+    return texts.mapInArrow(hashes, "window_key long, doc_id long, text_tag short, at int")
 
 
 def _without(text: bytes, removed: np.ndarray) -> bytes:
@@ -197,63 +198,70 @@ def _without(text: bytes, removed: np.ndarray) -> bytes:
     return b" ".join(text[found[a][0]:found[b - 1][1]] for a, b in kept.reshape(-1, 2))
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, text_key, copied, starts): where ``docs`` repeat windows of documents with smaller ids.
+_DOCUMENT = ["doc_id", "text_tag"]
+
 
-    A text that equals an earlier document's as a whole is ``copied`` and has no starts.
-    ``text_key`` is a hash of the text. Documents without repeats have no row.
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """(doc_id, text_tag, copied, starts): where texts repeat windows of documents with smaller ids.
+
+    A text that equals an earlier document's as a whole is ``copied`` and has no starts. Texts
+    without repeats have no row.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
-                        F.col("text").cast("binary").alias("text"))
+    keys = texts.where("doc_id is not null").select(*_DOCUMENT, F.xxhash64("text").alias("text_key"))
+    owners = keys.groupBy("text_key").agg(F.min("doc_id").alias("owner"))
+    copies = stored(keys.join(owners, "text_key").where("doc_id > owner").select(*_DOCUMENT).distinct(), "copies")
     marks = stored(_marks(texts, window), "phrases")
     shared = (marks.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
               .where("a != b").select("key"))
-    owners = texts.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("owner"))
-    copies = stored(texts.select("doc_id", "text_key").join(owners, "text_key").where("doc_id > owner")
-                    .select("doc_id", "text_key").distinct(), "copies")
-    spans = (marks.join(shared, "key").groupBy("doc_id", "text_key")
-             .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-             .join(copies, ["doc_id", "text_key"], "left_anti"))
-    windows = stored(_windows(texts.join(spans, ["doc_id", "text_key"]), window), "windows")
-    first_owner = (windows.groupBy("window_key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-                   .where("owner < last").select("window_key", "owner"))
-    repeats = (windows.join(first_owner, "window_key").where("doc_id > owner")
-               .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("starts")))
-    return (repeats.select("doc_id", "text_key", F.lit(False).alias("copied"), "starts")
-            .unionByName(copies.withColumns({"copied": F.lit(True), "starts": F.lit(None).cast("array<int>")})))
+    spans = (marks.drop("text_key").join(shared, "key").groupBy(*_DOCUMENT)
+             .agg(F.collect_list(F.struct("first", "last")).alias("spans")).join(copies, _DOCUMENT, "left_anti"))
+    windows = _windows(texts.join(spans, _DOCUMENT, "left"), window)
+    owners = (windows.groupBy("window_key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+              .where("owner < last").select("window_key", "owner"))
+    repeats = (windows.join(owners, "window_key").where("doc_id > owner")
+               .groupBy(*_DOCUMENT).agg(F.collect_set("at").alias("starts")))
+    return (repeats.select(*_DOCUMENT, F.lit(False).alias("copied"), "starts")
+            .unionByName(copies.select(*_DOCUMENT, F.lit(True).alias("copied"),
+                                       F.lit(None).cast("array<int>").alias("starts"))))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the words of windows that a document with a smaller id has; plus two counts.
 
-    ``n_words`` counts a document's words, ``n_removed`` those taken out. Words end at ASCII white
-    space. All windows are judged on the input. Texts without repeats, null ones included, stay as
-    they are. Of rows with equal id and text, none counts as earlier; rows with a null id keep
-    their text and take none from others. An empty table gives an empty result.
+    ``n_words`` counts a document's words, ``n_removed`` those taken out; they replace columns of
+    these names. Words end at ASCII white space. All windows are judged on the input. Texts without
+    repeats, null ones included, stay as they are. Of rows with equal id and text, none counts as
+    earlier; rows with a null id keep their text and take none from others. An empty table gives
+    an empty result.
     """
-    found = repeated_windows(docs, window)
-    keyed = docs.select(*(F.col(f"`{c}`").alias(f"doc_{i}") for i, c in enumerate(docs.columns)),
-                        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    joined = keyed.join(found, ["doc_id", "text_key"], "left")
-    text = f"doc_{docs.columns.index('text')}"
-
-    @pandas_udf("text string, n_words long, n_removed long")
-    def cut(texts: pd.Series, copied: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, whole, own in zip(texts, copied, starts):
-            n = len((text or b"").split())
-            removed = np.full(n, whole and n >= window)
-            if own is not None:
-                edges = np.zeros(n + 1, dtype=np.int64)
-                edges[own] += 1
-                edges[np.asarray(own) + window] -= 1
-                removed = np.cumsum(edges)[:n] > 0
-            kept = _without(text, removed).decode() if removed.any() else None
-            rows.append((kept, n, int(removed.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
-
-    done = joined.withColumn("cut", cut(F.col(text).cast("binary"), F.coalesce("copied", F.lit(False)), "starts"))
-    columns = [F.when(F.col("cut.n_removed") > 0, F.col("cut.text")).otherwise(F.col(text)).alias(c)
-               if c == "text" else F.col(f"doc_{i}").alias(c) for i, c in enumerate(docs.columns)
-               if c not in ("n_words", "n_removed")]
-    return done.select(*columns, "cut.n_words", "cut.n_removed")
+    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    others = [c for c in names if c not in ("doc_id", "text")]
+    # the same columns wherever the texts are dealt out by document, so that Spark does it once
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                        F.pmod(F.hash("text"), F.lit(1 << 15)).cast("short").alias("text_tag"),
+                        *(F.col(f"`{c}`").alias(f"other_{i}") for i, c in enumerate(others)))
+    found = texts.join(_repeated_windows(texts, window), _DOCUMENT, "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed, counts = [], []
+            for text, copied, starts in zip(batch["text"].cast(pa.binary()), batch["copied"], batch["starts"]):
+                text = text.as_py()
+                n = len((text or b"").split())
+                removed = np.full(n, bool(copied.as_py()) and n >= window)
+                if starts.is_valid:
+                    edges = np.zeros(n + 1, dtype=np.int64)
+                    edges[starts.values.to_numpy()] += 1
+                    edges[starts.values.to_numpy() + window] -= 1
+                    removed = np.cumsum(edges)[:n] > 0
+                changed.append(_without(text, removed) if removed.any() else text)
+                counts.append((n, int(removed.sum())))
+            done = {"doc_id": batch["doc_id"], "text": pa.array(changed, pa.binary()).cast(pa.string())}
+            done |= {c: batch[f"other_{i}"] for i, c in enumerate(others)}
+            yield pa.RecordBatch.from_arrays(
+                [*(done[c] for c in names), *(pa.array(c, pa.int64()) for c in (zip(*counts) if counts else ([], [])))],
+                [*names, "n_words", "n_removed"])
+
+    fields = [StructField("doc_id", LongType()) if c == "doc_id" else docs.schema[c] for c in names]
+    return found.mapInArrow(cut, StructType(
+        [*fields, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
