@@ -19,7 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from rotativa.llm.words import letter_words
 
 #: Labelled texts that a model is learned from, at most; every text is identified.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 #: Words and n-grams that occur less often in these are not learned.
 LEAST_COUNT = 5
 LONGEST_NGRAM = 5
@@ -128,7 +128,7 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS, least_count: int = LE
              .agg(F.sum("n").alias("n")))
     counted = (words.withColumn("is_word", F.lit(True)).unionByName(grams.withColumn("is_word", F.lit(False)))
                .where(F.col("n") >= least_count).select("lang", "entry", "is_word", "n"))
-    return build_model(sorted(map(tuple, counted.toLocalIterator())))
+    return build_model(counted.orderBy("lang", "is_word", "entry").toPandas().itertuples(index=False))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
