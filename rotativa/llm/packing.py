@@ -131,16 +131,14 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def _pack_groups(pieces: DataFrame, groups: int, attempt: int, capacity: int) -> DataFrame:
-    """``pieces`` with sequence_id, offset and ``settled``: false where the group has a gap to close."""
-    names = pieces.columns
+def _pack_groups(loose: DataFrame, groups: int, attempt: int, capacity: int) -> DataFrame:
+    """Places for pieces (row, length); ``settled`` is false where the group has a gap to close."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
             return
-        group = pa.Table.from_batches(held).combine_chunks()
-        group = group.sort_by([(n, "ascending") for n in ("doc_id", "piece")])  # the same if a task runs again
+        group = pa.Table.from_batches(held).sort_by("row")  # the same if a task runs again
         lengths = group["length"].to_numpy()
         sequence, offset = best_fit_decreasing(lengths, capacity)
         sequences = int(sequence.max(initial=-1)) + 1
@@ -152,20 +150,21 @@ def _pack_groups(pieces: DataFrame, groups: int, attempt: int, capacity: int) ->
             group = group.append_column(name, pa.array(column))
         yield from group.to_batches(max_chunksize=10_000)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.repartition(groups, F.xxhash64("doc_id", "piece", F.lit(attempt)))
-            .mapInArrow(pack, f"{fields}, sequence_id long, offset long, settled boolean").select(
-                *names, "sequence_id", "offset", "settled"))
+    return (loose.repartition(groups, F.xxhash64("row", F.lit(attempt)))
+            .mapInArrow(pack, "row long, length long, sequence_id long, offset long, settled boolean"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each, in as few sequences as can be found.
 
-    ``pieces`` needs doc_id, piece and length (1 to ``capacity``); its other columns are carried
-    along, so heavy ones are better joined afterwards. Offsets in a sequence are gapless from 0.
-    An empty table gives an empty result.
+    ``pieces`` needs a ``length`` (1 to ``capacity``); only lengths travel while packing, and the
+    other columns are joined to the result. Offsets in a sequence are gapless from 0. Repeated
+    rows are packed one by one, and an empty table gives an empty result.
     """
-    loose, attempt, done = stored(pieces, "pieces"), 0, []
+    columns = [F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
+    held = stored(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("piece")),
+                  "pieces")
+    loose, attempt, done = held.select("row", F.col("piece.length").cast("long").alias("length")), 0, []
     count, before = loose.count(), None
     while True:
         packed = stored(_pack_groups(loose, max(1, -(-count // group_pieces)), attempt, capacity), "packed")
@@ -175,6 +174,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
             done.append(packed)
             break
         done.append(packed.where("settled"))
-        loose = packed.where("not settled").select(*pieces.columns)
+        loose = packed.where("not settled").select("row", "length")
         count, before, attempt = left.pieces, left.sequences, attempt + 1
-    return functools.reduce(DataFrame.unionByName, done).drop("settled")
+    places = functools.reduce(DataFrame.unionByName, done).select("row", "sequence_id", "offset")
+    return held.join(places, "row").select("piece.*", "sequence_id", "offset")

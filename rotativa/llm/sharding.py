@@ -32,15 +32,15 @@ def slot_loads(records: DataFrame, id_col: str, size_col: str, slots: int = VIRT
 def edit_slot_map(loads: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
     """(virtual_slot, shard) with near-equal bytes in shards 0 to ``shards`` - 1.
 
-    With a ``current`` map, the slots of a shard stay, largest first, as far as they fit into an
-    equal share; only the rest moves. Moving slots go, largest first, to the shard with the
+    With a ``current`` map, the slots of a shard stay, in an order that mixes sizes, as far as they
+    fit into an equal share; only the rest moves. Moving slots go, largest first, to the shard with the
     fewest bytes. The one row that holds them all has as many entries as there are slots.
     """
     placed = loads.join(current.select("virtual_slot", F.col("shard").alias("old")), "virtual_slot", "left") \
         if current is not None else loads.withColumn("old", F.lit(None).cast("int"))
-    largest_first = Window.partitionBy("old").orderBy(F.desc("bytes"), "virtual_slot")
+    mixed = Window.partitionBy("old").orderBy(F.xxhash64("virtual_slot"), "virtual_slot")
     share = F.ceil(F.sum("bytes").over(Window.partitionBy()) / shards)
-    stays = (F.col("old") < shards) & (F.sum("bytes").over(largest_first) <= share)
+    stays = (F.col("old") < shards) & (F.sum("bytes").over(mixed) <= share)
     placed = placed.withColumn("stays", F.coalesce(stays, F.lit(False)))
     gathered = placed.agg(
         F.sort_array(F.collect_list(F.when(~F.col("stays"), F.struct(-F.col("bytes"), "virtual_slot"))))
