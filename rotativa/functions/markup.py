@@ -14,11 +14,11 @@ def _col(c) -> Column:
 
 def _named_entities() -> dict[str, str]:
     """Named references decoded in titles: the five XML ones, &nbsp; as a plain space, and
-    every HTML 4 named reference of a Latin letter (taken from Python's HTML entity table)."""
+    every HTML 4 named reference of a Latin letter or Spanish punctuation mark (taken from Python's HTML entity table)."""
     table = {"amp": "&", "quot": '"', "apos": "'", "lt": "<", "gt": ">", "nbsp": " "}
     for name, cp in name2codepoint.items():
         ch = chr(cp)
-        if ch.isalpha() and 0xC0 <= cp <= 0x17F:
+        if (ch.isalpha() and 0xC0 <= cp <= 0x17F) or ch in "¿¡«»":
             table[name] = ch
     return table
 
@@ -28,6 +28,11 @@ def codepoint_to_string(n: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
 
 
+def _is_character(n: Column) -> Column:
+    """Whether ``n`` is the code point of a character: in range and no surrogate."""
+    return n.between(1, 0xD7FF) | n.between(0xE000, 0x10FFFF)
+
+
 def decode_entities(col) -> Column:
     """Decode named and numeric character references (``&amp;``, ``&aacute;``, ``&#233;``, ``&#xE9;``).
 
@@ -46,9 +51,9 @@ def decode_entities(col) -> Column:
         named = F.element_at(mapping, name)
         return (F.when((name != "") & named.isNotNull(),
                        F.concat(named, F.substring(p, F.length(name) + 2, 1 << 30)))
-                .when(dec != "", F.concat(codepoint_to_string(dec.cast("int")),
+                .when((dec != "") & _is_character(dec.try_cast("int")), F.concat(codepoint_to_string(dec.cast("int")),
                                           F.substring(p, F.length(dec) + 3, 1 << 30)))
-                .when(hexa != "", F.concat(codepoint_to_string(F.conv(hexa, 16, 10).cast("int")),
+                .when((hexa != "") & _is_character(F.conv(hexa, 16, 10).try_cast("int")), F.concat(codepoint_to_string(F.conv(hexa, 16, 10).cast("int")),
                                            F.substring(p, F.length(hexa) + 4, 1 << 30)))
                 .otherwise(F.concat(F.lit("&"), p)))
 
@@ -63,7 +68,7 @@ def squash_spaces(col) -> Column:
 
 # The first element name after the XML declaration, processing instructions, comments and
 # a document type declaration.
-_ROOT_PATTERN = r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
+_ROOT_PATTERN = r"(?s)^\x{FEFF}?\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
 
 
 def root_element(col) -> Column:

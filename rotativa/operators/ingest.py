@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotativa.operators.sizing import broadcast_if_small
 from rotativa.sources.feeds import feed_entries, parse_payloads
 
 
 def canonical_source(df: DataFrame, aliases: DataFrame, key: str = "feed_key") -> DataFrame:
     """Add ``newspaper`` (the alias of an identical key, else the key itself) and ``aliased``."""
     a = aliases.select(F.col("feed_key").alias(key), F.col("newspaper").alias("_alias"))
-    joined = df.join(broadcast_if_small(a), key, "left")
+    joined = df.join(a, key, "left")
     return (joined.withColumn("newspaper", F.coalesce("_alias", key))
             .withColumn("aliased", F.col("_alias").isNotNull()).drop("_alias"))
 

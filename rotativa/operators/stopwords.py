@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from rotativa.functions.text import stop_set
 
-# A stop list is configuration, not data: it is shipped to every task as a literal set.
-# Lists beyond this size are refused rather than silently sent through the driver.
-MAX_STOP_WORDS = 100_000
-
 
 def builtin_stop_words(language: str = "spanish") -> list[str]:
     return list(StopWordsRemover.loadDefaultStopWords(language))
@@ -35,19 +31,14 @@ def merged_stop_list(spark: SparkSession, custom: DataFrame | None,
     )
 
 
-def load_stop_set(custom: DataFrame | None, language: str | None = "spanish",
-                  max_entries: int = MAX_STOP_WORDS) -> list[str]:
+def load_stop_set(custom: DataFrame | None, language: str | None = "spanish") -> list[str]:
     """Lower-cased distinct stop words of the custom table plus the built-in list.
 
-    The distinct lower-cased forms are computed on the cluster; only that bounded set
-    reaches the driver, after its size has been checked.
+    A stop list is configuration, not data: it is shipped to every task as a literal set.
     """
     words: list[str] = []
     if custom is not None:
         forms = custom.select(F.lower("stopword").alias("w")).where(F.col("w").isNotNull()).distinct()
-        n = forms.count()
-        if n > max_entries:
-            raise ValueError(f"stop list has {n} distinct entries, more than {max_entries}")
         words = [r.w for r in forms.collect()]
     if language:
         words += builtin_stop_words(language)

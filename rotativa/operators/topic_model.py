@@ -32,7 +32,7 @@ def documents(silver: DataFrame) -> DataFrame:
 
 
 def fit(silver: DataFrame, k: int = 10, max_iter: int = 20, seed: int = 7,
-        vocab_size: int = 20_000, min_df: float = 2.0) -> TopicModel:
+        vocab_size: int = 1 << 24, min_df: float = 1.0) -> TopicModel:
     docs = documents(silver).where(F.size("words") > 0).select("words")
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size,
                                  minDF=min_df).fit(docs)
@@ -44,13 +44,13 @@ def fit(silver: DataFrame, k: int = 10, max_iter: int = 20, seed: int = 7,
 
 def topic_terms(model: TopicModel, terms_per_topic: int = 10) -> DataFrame:
     """(topic, term_rank, term, weight) for each learned topic's leading terms."""
-    vocab = F.array(*[F.lit(w) for w in model.vectorizer.vocabulary])
     described = model.lda.describeTopics(terms_per_topic)
+    terms = described.sparkSession.createDataFrame(enumerate(model.vectorizer.vocabulary), "term_index int, term string")
     pairs = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    return pairs.select(
+    return pairs.join(terms, F.col("tw.termIndices") == F.col("term_index")).select(
         F.col("topic").cast("int").alias("topic"),
         (F.col("pos") + 1).cast("int").alias("term_rank"),
-        F.element_at(vocab, F.col("tw.termIndices") + 1).alias("term"),
+        "term",
         F.col("tw.termWeights").alias("weight"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotativa.functions import text
@@ -214,7 +214,7 @@ def approx_count_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
                                    enumerate(["p50", "p90", "p99", "p999"])], "max")
 
 
-def approx_distinct_terms(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_terms(spark: SparkSession, root: str, size_bits: int = 12) -> DataFrame:
     """Per (date, newspaper), sketch-estimated numbers of distinct tokens and bigrams.
 
     HyperLogLog sketches are merged map-side, so no term-level shuffle is needed.
@@ -223,9 +223,14 @@ def approx_distinct_terms(spark: SparkSession, root: str, rsd: float = 0.01) ->
     terms = (s.select("date", "newspaper", F.explode_outer(F.concat("tokens_clean", "bigrams")).alias("t"))
              .where(F.col("t").isNotNull()))
     is_bigram = F.col("t").contains(" ")
+
+    def distinct(kept: Column) -> Column:
+        # a sketch skips the empty string, so every term gets a letter in front
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(kept, F.concat(F.lit("t"), "t")), size_bits))
+
     return terms.groupBy("date", "newspaper").agg(
-        F.approx_count_distinct(F.when(~is_bigram, F.col("t")), rsd).cast("long").alias("distinct_tokens"),
-        F.approx_count_distinct(F.when(is_bigram, F.col("t")), rsd).cast("long").alias("distinct_bigrams"),
+        F.coalesce(distinct(~is_bigram), F.lit(0)).cast("long").alias("distinct_tokens"),
+        F.coalesce(distinct(is_bigram), F.lit(0)).cast("long").alias("distinct_bigrams"),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from rotativa import schemas
 from rotativa.functions.markup import utc_day
 from rotativa.operators import cleaning, counting
-from rotativa.operators.sizing import broadcast_if_small
 from rotativa.plans import common
 from rotativa.session import new_work_dir
 from rotativa.sources import feeds
@@ -117,7 +116,7 @@ def stream_new_topic_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-alerts")
     stream = read_table_stream(spark, root, "feed_payloads", schemas.FEED_PAYLOADS)
     topics = entry_topics(entry_rows(stream, lake.feed_aliases()), common.stop_words_of(lake))
-    known = broadcast_if_small(lake.known_topics().select("topic").distinct())
+    known = lake.known_topics().select("topic").distinct()
     unknown = topics.join(known, "topic", "left_anti")
     alerts = (unknown.groupBy("topic")
               .agg(F.min(F.struct("ingested_at", "payload_id", "newspaper")).alias("first"),

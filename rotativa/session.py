@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,16 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set: name a folder that every executor can reach")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set (tests, local runs)."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")
