@@ -1,44 +1,31 @@
 """Keep only the first row of each key across a whole stream.
 
-Rows of a key are grouped per micro-batch; the earliest one in the given order is emitted
-if the key was never seen, and the key is remembered in the state store. An optional
-expiry drops a key's state once the watermark passes it.
+The sink itself remembers the keys: each micro-batch drops the rows whose key is stored already and
+appends the earliest row of every other key. No state is held in executors, and a batch that is
+repeated after a failure appends only what is still missing.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+from rotativa.sources.partitions import path_exists
+from rotativa.streaming.io import run_batches
 
 
-def first_per_key(stream: DataFrame, keys: list[str], order: list[str],
-                  expire_at_ms: str | None = None) -> DataFrame:
-    """Rows of ``stream`` whose key appears for the first time, first by ``order``.
+def append_unseen(rows: DataFrame, sink: str, keys: list[str], order: list[str]) -> None:
+    """Append the first row, by ``order``, of every key that the table at ``sink`` doesn't hold."""
+    if path_exists(rows.sparkSession, sink):
+        seen = rows.sparkSession.read.schema(rows.schema).parquet(sink).select(*keys)
+        rows = rows.join(seen, keys, "left_anti").select(*rows.columns)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rows.withColumn("_place", place).where("_place = 1").drop("_place").write.mode("append").parquet(sink)
 
-    ``expire_at_ms`` names a column holding, per key, the event time (epoch ms) after which
-    its state may be forgotten; it needs a watermark on the stream.
+
+def run_to_first_rows(stream: DataFrame, sink: str, checkpoint: str, keys: list[str], order: list[str]) -> None:
+    """Process everything available into a table with one row per key, then stop.
+
+    Keys are never null. A key keeps the row of the batch that first had it.
     """
-    out_schema = T.StructType([f for f in stream.schema.fields if f.name != expire_at_ms])
-    out_cols = out_schema.fieldNames()
-    timeout = GroupStateTimeout.EventTimeTimeout if expire_at_ms else GroupStateTimeout.NoTimeout
-
-    def pick(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames or state.exists:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort")
-        first = rows.head(1)
-        state.update((True,))
-        if expire_at_ms:
-            state.setTimeoutTimestamp(int(first[expire_at_ms].iloc[0]))
-        yield first[out_cols]
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        pick, out_schema, _STATE, "append", timeout)
+    run_batches(stream, lambda rows, _: append_unseen(rows, sink, keys, order), checkpoint)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +30,13 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str, partition_by: li
     writer.start().awaitTermination()
 
 
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                output_mode: str = "append") -> None:
+    """Hand everything available to ``write(rows, batch id)``, batch by batch, then stop."""
+    (stream.writeStream.outputMode(output_mode).foreachBatch(write)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+
 def run_to_versioned_table(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "update") -> None:
     """Write each micro-batch's changed rows, tagged with the batch id, to ``sink``.
 
@@ -37,8 +46,7 @@ def run_to_versioned_table(stream: DataFrame, sink: str, checkpoint: str, output
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
-    (stream.writeStream.outputMode(output_mode).foreachBatch(write)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    run_batches(stream, write, checkpoint, output_mode)
 
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -51,5 +59,3 @@ def latest_versions(spark: SparkSession, sink: str, keys: list[str], schema: T.S
     newest = df.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
     return df.join(newest, keys + ["_batch"]).dropDuplicates(keys).select(*schema.fieldNames())
 
-
-__all__ = ["Window"]

@@ -1,55 +1,45 @@
-"""A stream stopped after part of its input and restarted from its checkpoint writes every row once."""
+"""Stream jobs called again on their work folder take only new files and end as one whole run would."""
 
 import os
-from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from rotativa import schemas
-from rotativa.operators import cleaning
-from rotativa.operators.stopwords import builtin_stop_words
-from rotativa.functions.text import stop_set
-from rotativa.sources.lake import Lake
-from rotativa.streaming.first_seen import first_per_key
-from rotativa.streaming.io import read_table_stream, run_to_files
+from rotativa.plans import stream_jobs
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-
-def test_silver_stream_resumes_without_loss_or_repeats(spark, tmp_dir):
-    headlines = Lake(spark, os.path.join(data_dir(), "sf0.001")).headlines()
-    source = os.path.join(tmp_dir, "lake")
-    first, second = headlines.where(F.col("date") < "2024-04-01"), headlines.where(F.col("date") >= "2024-04-01")
-    first.coalesce(2).write.parquet(os.path.join(source, "headlines.parquet"))
-    words = stop_set(builtin_stop_words())
-
-    def run():
-        stream = read_table_stream(spark, source, "headlines", schemas.HEADLINES, max_files_per_trigger=1)
-        run_to_files(cleaning.bronze_to_silver(stream, words), os.path.join(tmp_dir, "silver"),
-                     os.path.join(tmp_dir, "checkpoint"), ["date"])
-
-    run()
-    second.coalesce(2).write.mode("append").parquet(os.path.join(source, "headlines.parquet"))
-    run()
-    run()  # nothing new: a restart with no input adds nothing
-    got = spark.read.schema(schemas.SILVER).parquet(os.path.join(tmp_dir, "silver")).select("date", "title", "newspaper")
-    expected = Counter(map(tuple, headlines.select("date", "title", "newspaper").collect()))
-    assert Counter(map(tuple, got.collect())) == expected
-
-
-def test_first_per_key_keeps_earliest_across_batches(spark, tmp_dir):
-    # Made-up page fetches: the same url twice, in two files that arrive one per batch.
-    source = os.path.join(tmp_dir, "lake")
-    rows_a = [(1, "u1", "2024-03-01 10:00:00"), (2, "u2", "2024-03-01 10:00:00"), (3, "u1", "2024-03-01 09:00:00")]
-    rows_b = [(4, "u1", "2024-03-01 08:00:00"), (5, "u3", "2024-03-02 00:00:00")]
-    schema = "page_id bigint, url string, fetched_at string"
-    for rows in (rows_a, rows_b):
-        (spark.createDataFrame(rows, schema).withColumn("fetched_at", F.to_timestamp("fetched_at"))
-         .withColumn("html", F.lit(None).cast("string")).coalesce(1)
-         .write.mode("append").parquet(os.path.join(source, "article_pages.parquet")))
-    stream = read_table_stream(spark, source, "article_pages", schemas.ARTICLE_PAGES, max_files_per_trigger=1)
-    firsts = first_per_key(stream, ["url"], ["fetched_at", "page_id"])
-    run_to_files(firsts, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "checkpoint"))
-    got = {r.url: r.page_id for r in spark.read.parquet(os.path.join(tmp_dir, "out")).collect()}
-    # Within a batch the earliest fetch wins; a url already seen in an earlier batch is skipped.
-    assert got in ({"u1": 3, "u2": 2, "u3": 5}, {"u1": 4, "u2": 2, "u3": 5})
-    assert sorted(got) == ["u1", "u2", "u3"]
+#: Each job with the table it streams and the column by which that table's files arrive.
+JOBS = {
+    "stream_bronze_to_silver": ("headlines", "date"),
+    "stream_feeds_to_bronze": ("feed_payloads", "ingested_at"),
+    "stream_drop_retries": ("feed_payloads", "ingested_at"),
+    "stream_topic_counts": ("feed_payloads", "ingested_at"),
+    "stream_trending_topics": ("feed_payloads", "ingested_at"),
+    "stream_new_topic_alerts": ("feed_payloads", "ingested_at"),
+    "stream_page_ingest": ("article_pages", "fetched_at"),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_second_call_continues_the_first(spark, tmp_dir, name):
+    table, arrival = JOBS[name]
+    stored, lake, work = os.path.join(data_dir(), "sf0.001"), os.path.join(tmp_dir, "lake"), os.path.join(tmp_dir, "work")
+    os.mkdir(lake)
+    for other in ("feed_aliases", "stop_words", "known_topics"):
+        os.symlink(os.path.join(stored, f"{other}.parquet"), os.path.join(lake, f"{other}.parquet"))
+    rows = spark.read.parquet(os.path.join(stored, f"{table}.parquet"))
+    middle = rows.select(F.sort_array(F.collect_list(arrival)).alias("all")).first()["all"][rows.count() // 2]
+    job = getattr(stream_jobs, name)
+
+    rows.where(F.col(arrival) < middle).coalesce(1).write.parquet(os.path.join(lake, f"{table}.parquet"))
+    first = job(spark, lake, work_dir=work).collect()
+    rows.where(F.col(arrival) >= middle).coalesce(1).write.mode("append").parquet(os.path.join(lake, f"{table}.parquet"))
+    second = job(spark, lake, work_dir=work).collect()
+    whole = job(spark, lake).collect()
+    assert first and len(second) > len(first)
+    assert_same_rows(second, whole, name)
+    assert_same_rows(job(spark, lake, work_dir=work).collect(), second, f"{name} without new files")
+    if name == "stream_new_topic_alerts":
+        alerts = spark.read.parquet(os.path.join(work, "alerts"))
+        assert alerts.count() == alerts.select("topic").distinct().count() == len(second)
