@@ -72,19 +72,17 @@ def top_topics_per_newspaper_day(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("date", "newspaper", "rank", "topic", "topic_count")
 
 
-def order_by_count(tokens: DataFrame, bigrams: DataFrame) -> DataFrame:
-    """Every token and bigram count with its position within (date, kind); nothing is cut.
+def order_by_count(counts: DataFrame) -> DataFrame:
+    """Every count of ``topic_counts`` with its position within (date, kind); nothing is cut.
 
     Positions come from one distributed sort over all rows: each row's global index minus
     the index of the first row of its (date, kind), so no day is ever sorted in one task.
     """
     from rotativa.operators.keys import global_index
 
-    t = tokens.select("date", F.lit("token").alias("kind"), "newspaper",
-                      F.col("token").alias("term"), "count")
-    b = bigrams.select("date", F.lit("bigram").alias("kind"), "newspaper",
-                       F.col("bigram").alias("term"), "count")
-    indexed = global_index(t.unionByName(b), [F.asc("date"), F.asc("kind"), F.desc("count"),
+    terms = counts.select("date", F.when(F.col("is_bigram"), "bigram").otherwise("token").alias("kind"), "newspaper",
+                          F.col("topic").alias("term"), F.col("topic_count").alias("count"))
+    indexed = global_index(terms, [F.asc("date"), F.asc("kind"), F.desc("count"),
                                               F.asc("newspaper"), F.asc("term")], "_i")
     firsts = indexed.groupBy("date", "kind").agg(F.min("_i").alias("_first"))
     return (indexed.join(firsts, ["date", "kind"])

@@ -43,18 +43,24 @@ def new_dimension_rows(staged: DataFrame, dim: DataFrame, name: str, key: str) -
 
 
 def resolve_fact_keys(staged_counts: DataFrame, newspapers: DataFrame, topics: DataFrame) -> DataFrame:
-    """Swap names for dimension keys; rows whose names are unknown vanish (inner joins)."""
-    np_keys = newspapers.select("id_newspaper", "newspaper").where(F.col("newspaper").isNotNull())
-    tp_keys = topics.select("id_topic", "topic").where(F.col("topic").isNotNull())
+    """Swap names for dimension keys; rows whose names are unknown vanish (inner joins).
+
+    A name that several dimension rows hold takes the smallest of their keys.
+    """
+    np_keys = newspapers.where("newspaper is not null").groupBy("newspaper").agg(F.min("id_newspaper").alias("id_newspaper"))
+    tp_keys = topics.where("topic is not null").groupBy("topic").agg(F.min("id_topic").alias("id_topic"))
     joined = staged_counts.join(np_keys, "newspaper").join(tp_keys, "topic")
     return joined.select(F.to_date("date").alias("date"), "id_newspaper", "id_topic",
                          "topic_count", "creation_date")
 
 
 def latest_loads(facts: DataFrame) -> DataFrame:
-    """Only the rows of each date's latest load (largest creation_date)."""
+    """Only the rows of each date's latest load (largest creation_date).
+
+    The loads are one row per day, so they are broadcast and the facts stay where they are.
+    """
     latest = facts.groupBy("date").agg(F.max("creation_date").alias("_latest"))
-    return (facts.join(latest, "date")
+    return (facts.join(F.broadcast(latest), "date")
             .where(F.col("creation_date") == F.col("_latest")).drop("_latest"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.operators import cleaning, quality
+from rotativa.operators import quality
 from rotativa.operators.stopwords import builtin_stop_words
 from rotativa.plans import common
 from rotativa.plans.daily import DailyLoader
@@ -44,11 +44,16 @@ def clean_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the star cannot use (or long titles), each with its first problem, quarantined."""
+    """Rows the star cannot use (or long titles), each with its first problem, quarantined.
+
+    The number of rows per day and problem is kept in ``counts`` beside them.
+    """
     flagged = quality.validate_bronze(Lake(spark, root).headlines())
     out = new_work_dir(spark, "quarantine")
-    flagged.write.parquet(out)
-    return spark.read.schema(flagged.schema).parquet(out)
+    flagged.write.parquet(f"{out}/rows")
+    rows = spark.read.schema(flagged.schema).parquet(f"{out}/rows")
+    rows.groupBy("date", "problem").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{out}/counts")
+    return rows
 
 
 def bronze_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -58,5 +63,3 @@ def bronze_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def stop_list_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.stop_list_audit(Lake(spark, root).stop_words(), builtin_stop_words("spanish"))
 
-
-__all__ = ["cleaning", "F"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rotativa.operators import cleaning, counting, star
 from rotativa.sources.bronze_csv import read_bronze_csv, write_bronze_csv
+from rotativa.sources.scratch import stored
 from rotativa.sources.silver_json import read_silver_json, write_silver_json
 from rotativa.sources.warehouse import Warehouse
 
@@ -70,28 +71,28 @@ class DailyLoader:
         return read_silver_json(self.spark, self.silver_root, days)
 
     # ----- staging and star -------------------------------------------------------
-    def stage(self, silver: DataFrame, days: list[str], run_time=None) -> None:
-        """Write the three staging tables for ``days``; the top rows are computed once."""
+    def stage(self, silver: DataFrame, run_time=None) -> int:
+        """Write the three staging tables; returns the number of rows without a newspaper."""
         rt = _run_time_column(run_time)
-        top = (counting.top_topics_per_day(counting.topic_counts(silver), self.k)
-               .select("date", "newspaper", "topic", "topic_count", rt.alias("creation_date"))
-               .checkpoint(eager=True))
-        self.warehouse.replace_staging("staging_fact_topics_count", top, days)
-        staged = self.warehouse.staging("staging_fact_topics_count", days)
-        newspapers = (silver.where(F.col("newspaper").isNotNull()).select("date", "newspaper").distinct()
-                      .withColumn("creation_date", rt))
-        self.warehouse.replace_staging("staging_dim_newspapers", newspapers, days)
-        topics = staged.select("date", "topic", "creation_date").distinct()
-        self.warehouse.replace_staging("staging_dim_topics", topics, days)
-
-    def load_dimensions(self, days: list[str]) -> tuple[int, int]:
+        top = counting.top_topics_per_day(counting.topic_counts(silver), self.k)
+        staged = self.warehouse.overwrite_staging(
+            "staging_fact_topics_count",
+            top.select("date", "newspaper", "topic", "topic_count", rt.alias("creation_date")))
+        self.warehouse.overwrite_staging("staging_dim_topics", staged.select("date", "topic", "creation_date").distinct())
+        papers = stored(silver.groupBy("date", "newspaper").agg(F.count(F.lit(1)).alias("rows")), "newspaper-days")
+        self.warehouse.overwrite_staging(
+            "staging_dim_newspapers",
+            papers.where("newspaper is not null").select("date", "newspaper", rt.alias("creation_date")))
+        return papers.where("newspaper is null").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+    def load_dimensions(self) -> tuple[int, int]:
         """Append unseen staged names with keys after the current largest key."""
         added = []
         for dim_name, staging, name, key, current in [
             ("dim_newspapers", "staging_dim_newspapers", "newspaper", "id_newspaper", self.warehouse.dim_newspapers),
             ("dim_topics", "staging_dim_topics", "topic", "id_topic", self.warehouse.dim_topics),
         ]:
-            new = star.new_dimension_rows(self.warehouse.staging(staging, days), current(), name, key)
+            new = star.new_dimension_rows(self.warehouse.staging(staging), current(), name, key)
             # Materialise before appending: the new rows are computed from the table being extended.
             new = new.checkpoint(eager=True)
             n = new.count()
@@ -100,11 +101,14 @@ class DailyLoader:
             added.append(n)
         return added[0], added[1]
 
-    def load_facts(self, days: list[str]) -> int:
-        staged = self.warehouse.staging("staging_fact_topics_count", days)
+    def load_facts(self, days: list[str], append: bool = False) -> int:
+        """Store the staged counts under their keys, in place of the days' facts or beside them."""
+        staged = self.warehouse.staging("staging_fact_topics_count")
         facts = star.resolve_fact_keys(staged, self.warehouse.dim_newspapers(), self.warehouse.dim_topics())
-        facts = facts.checkpoint(eager=True)
-        self.warehouse.replace_fact_days(facts, days)
+        if append:
+            self.warehouse.append_facts(facts)
+        else:
+            self.warehouse.replace_fact_days(facts, days)
         return facts.count()
 
     def finish(self, days: list[str], run_time=None) -> None:
@@ -118,9 +122,8 @@ class DailyLoader:
 
     def load_days(self, silver: DataFrame, days: list[str], run_time=None) -> LoadReport:
         days = sorted(set(days))
-        nulls = silver.where(F.col("newspaper").isNull()).count()
-        self.stage(silver, days, run_time)
-        new_np, new_tp = self.load_dimensions(days)
+        nulls = self.stage(silver, run_time)
+        new_np, new_tp = self.load_dimensions()
         facts = self.load_facts(days)
         self.finish(days, run_time)
         return LoadReport(days, facts, new_np, new_tp, nulls)
@@ -137,20 +140,19 @@ class DailyLoader:
         return [d for d in sorted(set(days)) if d not in done]
 
     def backfill(self, headlines: DataFrame, days: list[str] | None = None,
-                 chunk_days: int | None = None) -> list[LoadReport]:
+                 chunk_days: int = 10) -> list[LoadReport]:
         """Load every unfinished day in date order; finished days are skipped on restart.
 
-        Days are loaded in chunks (all at once by default); each chunk is one pass. A chunk
+        Days are loaded in chunks; each chunk is one pass and is logged when it ends. A chunk
         interrupted half-way is redone whole: staging and facts are replaced, and names
         already added to a dimension are not added again, so no key is assigned twice.
         """
         if days is None:
             days = [r.date for r in headlines.select("date").distinct().collect()]
         todo = self.unfinished_days(days)
-        chunk = chunk_days or max(len(todo), 1)
         reports = []
-        for i in range(0, len(todo), chunk):
-            part = todo[i:i + chunk]
+        for i in range(0, len(todo), chunk_days):
+            part = todo[i:i + chunk_days]
             silver = self.bronze_to_silver(headlines.where(F.col("date").isin(part)), part)
             reports.append(self.load_days(silver, part, None))
         return reports

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotativa.functions import text
-from rotativa.operators import cleaning, counting
+from rotativa.operators import cleaning, counting, quality
 from rotativa.operators.stopwords import merged_stop_list as merge_stop_lists
 from rotativa.plans import common
 from rotativa.sources.lake import Lake
+from rotativa.sources.scratch import stored
 
 
 # ----- cleaning steps -------------------------------------------------------------
@@ -74,27 +75,22 @@ def top_topics_per_newspaper_day(spark: SparkSession, root: str, k: int = 10) ->
 
 
 def order_by_count(spark: SparkSession, root: str) -> DataFrame:
-    s = common.silver(spark, root)
-    return counting.order_by_count(counting.token_counts(s), counting.bigram_counts(s))
+    return counting.order_by_count(common.topic_counts(spark, root))
 
 
 def topic_headline_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per (date, newspaper, topic): headline rows mentioning it, and its occurrences.
 
-    Each row contributes its distinct terms with their multiplicity, so both measures
-    come out of one explode and one aggregation.
+    Terms are counted within each headline row first, so a long title costs no more than its terms.
     """
     s = common.silver(spark, root).where(F.col("newspaper").isNotNull())
-    terms = s.select("date", "newspaper", F.concat("tokens_clean", "bigrams").alias("terms"))
-    per_row = terms.select(
-        "date", "newspaper",
-        F.explode_outer(F.transform(
-            F.array_distinct("terms"),
-            lambda t: F.struct(t.alias("topic"),
-                               F.size(F.filter("terms", lambda x: x == t)).alias("n")))).alias("e"))
-    per_row = per_row.where(F.col("e").isNotNull())
-    return (per_row.groupBy("date", "newspaper", F.col("e.topic").alias("topic"))
-            .agg(F.count(F.lit(1)).alias("headlines"), F.sum("e.n").cast("long").alias("occurrences")))
+    rows = s.select("date", "newspaper", F.monotonically_increasing_id().alias("row"),
+                    F.concat("tokens_clean", "bigrams").alias("terms"))
+    terms = (rows.select("date", "newspaper", "row", F.explode_outer("terms").alias("topic"))
+             .where(F.col("topic").isNotNull()))
+    per_row = terms.groupBy("date", "newspaper", "topic", "row").agg(F.count(F.lit(1)).alias("n"))
+    return (per_row.groupBy("date", "newspaper", "topic")
+            .agg(F.count(F.lit(1)).alias("headlines"), F.sum("n").alias("occurrences")))
 
 
 def newspaper_daily_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +129,8 @@ def shared_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 def rising_topics(spark: SparkSession, root: str, k: int = 20, min_count: int = 5) -> DataFrame:
     """Per day, the topics whose count grew most against the previous calendar day."""
-    c = (common.topic_counts(spark, root)
-         .groupBy("date", "topic").agg(F.sum("topic_count").alias("c")))
+    c = stored(common.topic_counts(spark, root).groupBy("date", "topic").agg(F.sum("topic_count").alias("c")),
+               "daily-topics")
     before = c.select(F.date_format(F.date_add(F.to_date("date"), 1), "yyyy-MM-dd").alias("date"),
                       "topic", F.col("c").alias("c_before"))
     first_day = Lake(spark, root).headlines().agg(F.min("date")).scalar()
@@ -160,7 +156,7 @@ def topic_first_seen(spark: SparkSession, root: str) -> DataFrame:
 def distinctive_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Per newspaper, the 20 tokens with the highest tf-idf against all other newspapers."""
     tc = counting.token_counts(common.silver(spark, root)).where(F.col("token") != "")
-    tf = tc.groupBy("newspaper", "token").agg(F.sum("count").alias("tf"))
+    tf = stored(tc.groupBy("newspaper", "token").agg(F.sum("count").alias("tf")), "newspaper-tokens")
     n_docs = tf.select(F.countDistinct("newspaper")).scalar()
     df_ = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df_, "token").withColumn(
@@ -174,8 +170,8 @@ def newspaper_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     sizes = s.groupBy("newspaper").agg(
         F.sum(F.size("tokens_clean")).cast("long").alias("tokens"),
         F.countDistinct("date").alias("days"))
-    words = (s.select("newspaper", F.explode("tokens_clean").alias("token"))
-             .where(F.col("token") != "")
+    words = (s.select("newspaper", F.explode_outer("tokens_clean").alias("token"))
+             .where(F.coalesce(F.col("token"), F.lit("")) != "")
              .groupBy("newspaper").agg(F.countDistinct("token").alias("distinct_tokens")))
     out = sizes.join(words, "newspaper", "left").fillna(0, ["distinct_tokens"])
     return out.select(
@@ -184,6 +180,52 @@ def newspaper_vocabulary(spark: SparkSession, root: str) -> DataFrame:
         "days")
 
 
+def topic_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """Each topic's runs of consecutive calendar days in the daily top 200."""
+    top = common.top_topics(spark, root).where(quality.valid_day(F.col("date")))
+    days = top.select("topic", F.to_date("date").alias("day")).distinct()
+    # within a run, the day and the topic's number of days so far grow together
+    place = F.row_number().over(Window.partitionBy("topic").orderBy("day"))
+    return (days.withColumn("run", F.date_sub("day", place)).groupBy("topic", "run")
+            .agg(F.min("day").cast("string").alias("start_date"), F.max("day").cast("string").alias("end_date"),
+                 F.count(F.lit(1)).alias("days")).drop("run"))
+
+
+def topic_source_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The titles behind each of the day's top counts, with their rows and the topic's occurrences."""
+    top = common.top_topics(spark, root).select("date", "newspaper", "topic")
+    titles = common.silver(spark, root).groupBy("date", "newspaper", "title").agg(
+        F.count(F.lit(1)).alias("headlines"), F.first(F.concat("tokens_clean", "bigrams")).alias("terms"))
+    terms = titles.select("date", "newspaper", "title", "headlines", F.explode_outer("terms").alias("topic"))
+    return (terms.join(top, ["date", "newspaper", "topic"])
+            .groupBy("date", "newspaper", "topic", "title")
+            .agg(F.first("headlines").alias("headlines"), F.sum("headlines").alias("occurrences")))
+
+
+def topics_reported_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of the day's top words that share headlines, with how much more often than by chance."""
+    top = (common.top_topics(spark, root).where((F.col("topic") != "") & ~F.col("topic").contains(" "))
+           .select("date", "topic").distinct())
+    headlines = (common.silver(spark, root).where("title_clean is not null")
+                 .groupBy("date", "title_clean").agg(F.first("tokens_clean").alias("tokens")))
+    headlines = stored(headlines, "distinct-headlines")
+    held = (headlines.select("date", "title_clean", F.explode_outer(F.array_distinct("tokens")).alias("topic"))
+            .join(top, ["date", "topic"]))
+    held = stored(held.groupBy("date", "title_clean").agg(F.array_sort(F.collect_list("topic")).alias("topics")),
+                  "headline-topics")
+    # at most k topics a day bound the pairs of a headline
+    pairs = (held.select("date", F.posexplode("topics").alias("at", "topic_a"), "topics")
+             .select("date", "topic_a", F.explode(F.expr("slice(topics, at + 2, size(topics))")).alias("topic_b"))
+             .groupBy("date", "topic_a", "topic_b").agg(F.count(F.lit(1)).alias("together")))
+    single = held.select("date", F.explode("topics").alias("topic")).groupBy("date", "topic").agg(F.count(F.lit(1)).alias("n"))
+    daily = headlines.groupBy("date").agg(F.count(F.lit(1)).alias("all"))
+    return (pairs.join(single.select("date", F.col("topic").alias("topic_a"), F.col("n").alias("headlines_a")), ["date", "topic_a"])
+            .join(single.select("date", F.col("topic").alias("topic_b"), F.col("n").alias("headlines_b")), ["date", "topic_b"])
+            .join(F.broadcast(daily), "date")
+            .select("date", "topic_a", "topic_b", "together", "headlines_a", "headlines_b",
+                    (F.col("together") * F.col("all") / (F.col("headlines_a") * F.col("headlines_b"))).alias("lift")))
+
+
 def staged_newspapers(spark: SparkSession, root: str) -> DataFrame:
     """Each day's newspapers, as staged for the newspaper dimension, and whether they got facts."""
     h = Lake(spark, root).headlines()

@@ -1,26 +1,33 @@
 """Jobs that load or read the star schema.
 
-Loading jobs seed a fresh star under the session's shared checkpoint folder with the
-stored dimensions and facts, run the loader, and return what the star holds afterwards.
+Loading jobs seed a fresh star under the session's shared checkpoint folder with the stored
+dimensions, run the loader, and return what the star holds afterwards. Stored facts of days that a
+job doesn't load are read where they are.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.operators import counting, star
-from rotativa.operators.keys import assign_dense_keys
+from rotativa import schemas
+from rotativa.operators import cleaning, counting, quality, star
+from rotativa.operators.stopwords import load_stop_set
 from rotativa.plans import common
 from rotativa.plans.daily import DEFAULT_DAY, DailyLoader, default_run_time, utc
 from rotativa.session import new_work_dir
 from rotativa.sources.lake import Lake
+from rotativa.sources.scratch import stored
+
+log = logging.getLogger(__name__)
 
 
 def _loader(spark: SparkSession, root: str, purpose: str, k: int = common.DEFAULT_K) -> tuple[DailyLoader, Lake]:
     lake = Lake(spark, root)
     loader = DailyLoader(spark, new_work_dir(spark, purpose), common.stop_words_of(lake), k)
-    loader.warehouse.seed(lake.known_newspapers(), lake.known_topics(), lake.topic_facts())
+    loader.warehouse.seed(lake.known_newspapers(), lake.known_topics())
     return loader, lake
 
 
@@ -28,10 +35,10 @@ def _all_days(lake: Lake) -> list[str]:
     return sorted(r.date for r in lake.headlines().select("date").distinct().collect())
 
 
-def _backfilled(spark: SparkSession, root: str, purpose: str) -> DailyLoader:
-    loader, lake = _loader(spark, root, purpose)
-    loader.backfill(lake.headlines(), _all_days(lake))
-    return loader
+def _facts_after(loader: DailyLoader, lake: Lake, days: list[str]) -> DataFrame:
+    """The fact table once ``days`` are loaded: their new facts, and the stored ones of all other days."""
+    others = lake.topic_facts().where(~F.date_format("date", "yyyy-MM-dd").isin(days))
+    return loader.warehouse.facts(days).unionByName(others.select(*schemas.FACT_NEWSPAPER_TOPIC.fieldNames()))
 
 
 # ----- staging --------------------------------------------------------------------
@@ -41,25 +48,76 @@ def stage_daily_topics(spark: SparkSession, root: str) -> DataFrame:
     loader, lake = _loader(spark, root, "stage")
     days = _all_days(lake)
     silver = loader.bronze_to_silver(lake.headlines(), days)
-    loader.stage(silver, days)
+    loader.stage(silver)
     return loader.warehouse.staging("staging_fact_topics_count")
 
 
 # ----- dimension and fact loads ---------------------------------------------------
 
+def _extended(spark: SparkSession, dim: DataFrame, staged: DataFrame, name: str, key: str) -> DataFrame:
+    """The dimension with a row for every staged (date, name) that it lacks, as a new table."""
+    new = star.new_dimension_rows(staged.withColumn("creation_date", star.run_time_at("date")), dim, name, key)
+    path = new_work_dir(spark, f"dimension-{name}")
+    new.write.parquet(path)
+    return dim.select(key, name, "creation_date").unionByName(spark.read.schema(new.schema).parquet(path))
+
+
 def load_dim_newspapers(spark: SparkSession, root: str) -> DataFrame:
     """The newspaper dimension after loading every day of the headlines in order."""
-    return _backfilled(spark, root, "dim-newspapers").warehouse.dim_newspapers()
+    lake = Lake(spark, root)
+    return _extended(spark, lake.known_newspapers(), lake.headlines().select("date", "newspaper").distinct(),
+                     "newspaper", "id_newspaper")
 
 
 def load_dim_topics(spark: SparkSession, root: str) -> DataFrame:
     """The topic dimension after loading every day's top 200 topics in order."""
-    return _backfilled(spark, root, "dim-topics").warehouse.dim_topics()
+    return _extended(spark, Lake(spark, root).known_topics(), common.top_topics(spark, root).select("date", "topic"),
+                     "topic", "id_topic")
 
 
 def load_fact_topics(spark: SparkSession, root: str) -> DataFrame:
     """The whole fact table after loading every day: loaded days replaced, others kept."""
-    return _backfilled(spark, root, "facts").warehouse.facts()
+    loader, lake = _loader(spark, root, "facts")
+    days = _all_days(lake)
+    loader.backfill(lake.headlines(), days, chunk_days=max(len(days), 1))
+    return _facts_after(loader, lake, days)
+
+
+def append_fact_load(spark: SparkSession, root: str, run_time="2024-05-01T07:00:00") -> DataFrame:
+    """The whole fact table after a load of every valid day that keeps all earlier loads as history."""
+    loader, lake = _loader(spark, root, "append")
+    headlines = lake.headlines().where(quality.valid_day(F.col("date")))
+    days = sorted(r.date for r in headlines.select("date").distinct().collect())
+    loader.stage(loader.bronze_to_silver(headlines, days), run_time)
+    loader.load_dimensions()
+    loader.load_facts(days, append=True)
+    return lake.topic_facts().select(*schemas.FACT_NEWSPAPER_TOPIC.fieldNames()).unionByName(loader.warehouse.facts())
+
+
+def load_checked_headlines(spark: SparkSession, root: str, stop_list_csv: str | None = None) -> DataFrame:
+    """The facts of every day, with names, from headlines that the star can use, each counted once.
+
+    Unusable rows go to ``quarantine`` in the loader's folder, their number per day and problem to
+    ``problems``, and the number of repeats left out per day to ``repeats``. ``stop_list_csv`` is a
+    one-column file with a header that stands in for the stored stop list.
+    """
+    loader, lake = _loader(spark, root, "checked")
+    if stop_list_csv:
+        custom = spark.read.option("header", True).schema("stopword string").csv(stop_list_csv)
+        loader.stop_words = load_stop_set(custom, "spanish")
+    headlines = lake.headlines()
+    problem = quality.bronze_problem(headlines)
+    unusable = F.coalesce(problem != "long_title", F.lit(False))
+    headlines.select("date", "title", "newspaper", problem.alias("problem")).where(unusable) \
+        .write.parquet(f"{loader.work_dir}/quarantine")
+    (spark.read.parquet(f"{loader.work_dir}/quarantine").groupBy("date", "problem").count()
+     .write.parquet(f"{loader.work_dir}/problems"))
+    usable = stored(cleaning.dedupe_headlines(headlines.where(~unusable)), "usable-headlines")
+    (usable.groupBy("date").agg(F.sum(F.col("copies") - 1).alias("repeats"))
+     .write.parquet(f"{loader.work_dir}/repeats"))
+    days = sorted(r.date for r in usable.select("date").distinct().collect())
+    loader.backfill(usable, days, chunk_days=max(len(days), 1))
+    return loader.warehouse.star_with_names(days)
 
 
 def run_daily_load(spark: SparkSession, root: str, day: str = DEFAULT_DAY, run_time=None,
@@ -67,7 +125,8 @@ def run_daily_load(spark: SparkSession, root: str, day: str = DEFAULT_DAY, run_t
     """One day from bronze headlines to the star; the facts loaded for that day, with names."""
     loader, lake = _loader(spark, root, "daily", k)
     run_time = utc(run_time) if run_time is not None else default_run_time(day)
-    loader.run_day(lake.headlines(), day, run_time)
+    report = loader.run_day(lake.headlines(), day, run_time)
+    log.info("loaded %s: %d facts, %d rows without a newspaper left out", day, report.facts, report.null_newspaper_rows)
     return loader.warehouse.star_with_names([day])
 
 
@@ -90,14 +149,14 @@ def resume_backfill_after_stop(spark: SparkSession, root: str) -> DataFrame:
     days = _all_days(lake)
     headlines = lake.headlines()
     half = len(days) // 2
-    loader.backfill(headlines, days[:half])
+    loader.backfill(headlines, days[:half], chunk_days=max(half, 1))
     if half < len(days):
         interrupted = [days[half]]
         silver = loader.bronze_to_silver(headlines.where(F.col("date").isin(interrupted)), interrupted)
-        loader.stage(silver, interrupted)
-        loader.load_dimensions(interrupted)
-    loader.backfill(headlines, days)
-    return loader.warehouse.star_with_names()
+        loader.stage(silver)
+        loader.load_dimensions()
+    loader.backfill(headlines, days, chunk_days=max(len(days), 1))
+    return loader.warehouse.star_with_names(facts=_facts_after(loader, lake, days))
 
 
 def dimension_load_at_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -174,25 +233,24 @@ def fact_rerun_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_fact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table with each day holding only its latest load; only affected days are rewritten."""
+    """The fact table with each day holding only its latest load; only affected days are rewritten.
+
+    The number of rows removed from each affected day is kept in ``removed_rows`` beside the table.
+    """
     lake = Lake(spark, root)
     work = new_work_dir(spark, "repair")
-    from rotativa.sources.warehouse import Warehouse
-
-    wh = Warehouse(spark, work).seed(facts=lake.topic_facts())
-    facts = wh.facts()
-    kept = star.latest_loads(facts)
-    removed = facts.groupBy("date").count().join(kept.groupBy("date").count().withColumnRenamed("count", "kept"), "date")
-    affected = [str(r.date) for r in removed.where(F.col("count") > F.col("kept")).select("date").collect()]
-    if affected:
-        repaired = kept.where(F.col("date").isin(affected)).checkpoint(eager=True)
-        wh.replace_fact_days(repaired, affected)
-    return wh.facts()
+    facts = lake.topic_facts().select(*schemas.FACT_NEWSPAPER_TOPIC.fieldNames())
+    loads = facts.groupBy("date", "creation_date").count()
+    removed = (loads.groupBy("date").agg((F.sum("count") - F.max_by("count", "creation_date")).alias("removed"))
+               .where("removed > 0"))
+    removed.write.parquet(f"{work}/removed_rows")
+    affected = F.broadcast(spark.read.schema(removed.schema).parquet(f"{work}/removed_rows").select("date"))
+    star.latest_loads(facts.join(affected, "date", "left_semi")).write.parquet(f"{work}/repaired")
+    return (facts.join(affected, "date", "left_anti")
+            .unionByName(spark.read.schema(schemas.FACT_NEWSPAPER_TOPIC).parquet(f"{work}/repaired")))
 
 
 def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return star.integrity_checks(lake.topic_facts(), lake.known_newspapers(), lake.known_topics())
 
-
-__all__ = ["assign_dense_keys"]

@@ -1,54 +1,16 @@
 """Replace whole day partitions of a file table.
 
 Days that have rows are replaced with dynamic partition overwrite, which leaves every
-other day alone. A day being reloaded with no rows at all cannot be expressed that
-way, so it is cleared with a static ``INSERT OVERWRITE ... PARTITION`` through a catalog
-table bound to the same folder; Spark's own overwrite removes the old files.
+other day alone. A stored day that is reloaded without any row is overwritten with an empty table.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _table_name(path: str) -> str:
-    return "rotativa_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-
-
-def _sql_literal(value, dtype: T.DataType) -> str:
-    text = str(value).replace("'", "''")
-    if isinstance(dtype, T.DateType):
-        return f"DATE'{text}'"
-    return f"'{text}'"
-
-
-def clear_partitions(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
-                     part_col: str, values, options: dict | None = None) -> None:
-    """Empty the given partitions of the table stored at ``path``."""
-    values = list(values)
-    if not values:
-        return
-    name = _table_name(path)
-    data_cols = [f for f in schema.fields if f.name != part_col]
-    part_type = schema[part_col].dataType
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    opts = ""
-    if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{part_col}` {part_type.simpleString()}) "
-              f"USING {fmt}{opts} PARTITIONED BY (`{part_col}`) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    for v in values:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{part_col}` = {_sql_literal(v, part_type)}) "
-                  f"SELECT {nulls} WHERE false")
-    spark.sql(f"REFRESH TABLE {name}")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,23 +21,20 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, part_col: str, days,
                        schema: T.StructType, options: dict | None = None) -> None:
     """Make the ``days`` partitions of the table at ``path`` hold exactly ``df``'s rows.
 
-    ``df`` must only hold rows of ``days``. Other partitions are never touched.
+    ``df`` must only hold rows of ``days``. Other partitions are never touched. Rows are brought
+    together by day first, so that a day has as many files as its size asks for, not one per task.
     """
     spark = df.sparkSession
-    days = sorted({str(d) for d in days})
-    present = {str(r[0]) for r in df.select(part_col).distinct().collect()}
-    unknown = present - set(days)
-    if unknown:
-        raise ValueError(f"rows for days outside the replaced set: {sorted(unknown)[:5]}")
-    empty_days = [d for d in days if d not in present]
-    if empty_days and path_exists(spark, path):
-        clear_partitions(spark, path, fmt, schema, part_col, empty_days, options)
-    if present:
-        writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(part_col).format(fmt))
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.save(path)
+    options = options or {}
+    stored = [d for d in sorted({str(d) for d in days}) if path_exists(spark, f"{path}/{part_col}={d}")]
+    if stored:
+        present = {str(r[0]) for r in df.where(F.col(part_col).isin(stored)).select(part_col).distinct().collect()}
+        nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part_col]))
+        for day in stored:
+            if day not in present:
+                nothing.write.mode("overwrite").format(fmt).options(**options).save(f"{path}/{part_col}={day}")
+    (df.hint("rebalance", F.col(part_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).format(fmt).options(**options).save(path))
 
 
 def read_partitions(spark: SparkSession, path: str, fmt: str, schema: T.StructType,

@@ -1,7 +1,7 @@
 """The star schema and its staging tables, stored as parquet folders under one root.
 
-Dimensions are append-only; the fact table and the staging tables are partitioned by
-day and replaced a day at a time; a load log records which days finished, so an
+Dimensions are append-only; the staging tables hold one load each; the fact table is partitioned
+by day and replaced a day at a time; a load log records which days finished, so an
 interrupted backfill restarts from the first unfinished day.
 """
 
@@ -53,11 +53,12 @@ class Warehouse:
         return read_partitions(self.spark, self.path("fact_newspaper_topic"), "parquet",
                                schemas.FACT_NEWSPAPER_TOPIC, "date", days)
 
-    def staging(self, name: str, days=None) -> DataFrame:
+    def staging(self, name: str) -> DataFrame:
+        """What the latest load staged."""
         schema = {"staging_dim_newspapers": schemas.STAGING_DIM_NEWSPAPERS,
                   "staging_dim_topics": schemas.STAGING_DIM_TOPICS,
                   "staging_fact_topics_count": schemas.STAGING_FACT_TOPICS_COUNT}[name]
-        return read_partitions(self.spark, self.path(name), "parquet", schema, "date", days)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def completed_days(self) -> DataFrame:
         if not path_exists(self.spark, self.path("load_log")):
@@ -65,11 +66,10 @@ class Warehouse:
         return self.spark.read.schema(LOAD_LOG).parquet(self.path("load_log"))
 
     # ----- writes -----------------------------------------------------------------
-    def replace_staging(self, name: str, df: DataFrame, days) -> None:
-        schema = {"staging_dim_newspapers": schemas.STAGING_DIM_NEWSPAPERS,
-                  "staging_dim_topics": schemas.STAGING_DIM_TOPICS,
-                  "staging_fact_topics_count": schemas.STAGING_FACT_TOPICS_COUNT}[name]
-        replace_partitions(df.select(*schema.fieldNames()), self.path(name), "parquet", "date", days, schema)
+    def overwrite_staging(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a staging table as a whole and return it as stored."""
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.staging(name)
 
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         schema = schemas.DIM_NEWSPAPERS if name == "dim_newspapers" else schemas.DIM_TOPICS
@@ -80,16 +80,22 @@ class Warehouse:
                            self.path("fact_newspaper_topic"), "parquet", "date", days,
                            schemas.FACT_NEWSPAPER_TOPIC)
 
+    def append_facts(self, facts: DataFrame) -> None:
+        """Add a load's facts and keep those of earlier loads as history."""
+        (facts.select(*schemas.FACT_NEWSPAPER_TOPIC.fieldNames()).hint("rebalance", F.col("date"))
+         .write.mode("append").partitionBy("date").parquet(self.path("fact_newspaper_topic")))
+
     def log_days(self, rows: DataFrame) -> None:
         rows.select(*LOAD_LOG.fieldNames()).write.mode("append").parquet(self.path("load_log"))
 
-    def star_with_names(self, days=None) -> DataFrame:
-        """Facts joined to their names: (date, newspaper, topic, topic_count, keys, creation_date)."""
-        f = self.facts(days)
-        named = (f.join(self.dim_newspapers().select("id_newspaper", "newspaper"), "id_newspaper")
+    def star_with_names(self, days=None, facts: DataFrame | None = None) -> DataFrame:
+        """Facts joined to their names: (date, newspaper, topic, topic_count, keys, creation_date).
+
+        ``facts`` stands in for the stored facts of ``days``.
+        """
+        facts = self.facts(days) if facts is None else facts
+        named = (facts.join(self.dim_newspapers().select("id_newspaper", "newspaper"), "id_newspaper")
                  .join(self.dim_topics().select("id_topic", "topic"), "id_topic"))
         return named.select("date", "newspaper", "topic", "topic_count", "id_newspaper", "id_topic",
                             "creation_date")
 
-
-__all__ = ["Warehouse", "F"]
