@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import (chat, decontaminate, embeddings, language, packing, repeats, sharding, simhash,
-                          toxicity, urls)
+from rotativa.llm import (alignment, chat, decontaminate, embeddings, language, packing, pieces, repeats,
+                          sharding, simhash, toxicity, urls)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,11 +38,14 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_urls(_table(spark, root, "pages"), URL_RULES)
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces in sequences of at most 1024 tokens; ``ids_crc32`` identifies the ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.tokenised_pieces(_table(spark, root, "documents"), tokenizer)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    cut = packing.tokenised_pieces(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +94,20 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation as training text from each participant's point of view."""
     return chat.rotate_perspectives(_table(spark, root, "conversations"))
+
+
+def piece_encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again, as checksums of both."""
+    model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    ids = _table(spark, root, "documents").select("doc_id", pieces.piece_ids(F.col("text"), model).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(pieces.text_of_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their links are."""
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir),
+                                     _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("*", digest.alias("groups_sha256")).drop("groups")

@@ -33,30 +33,39 @@ GROUP_PIECES = 200_000
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs without a split, where the fast encoder's time grows with the square of their length.
-_LONG_RUN = re.compile(r"(?<!\S)\S{2000}|(?<!\s)\s{2000}")
+_LONG_RUN = r"(?<!\S)\S{2000}|(?<!\s)\s{2000}"
 
 
-@functools.lru_cache(maxsize=2)
-def _encoders(tokenizer_file: str) -> tuple[Tokenizer, tiktoken.Encoding]:
-    """The tokenizer of a byte-level BPE file, and a faster encoder over the same vocabulary."""
+@functools.lru_cache(maxsize=4)
+def _encoders(tokenizer_file: str, plain: bool) -> tuple[Tokenizer, tiktoken.Encoding, re.Pattern]:
+    """A byte-level BPE file's tokenizer, a faster encoder over its vocabulary, and what that one can't encode."""
     exact = Tokenizer.from_file(tokenizer_file)
-    exact.encode_special_tokens = True
+    exact.encode_special_tokens = plain
+    ranks, special = byte_tokens(tokenizer_file)
+    slow = "|".join([_LONG_RUN, *(() if plain else map(re.escape, special))])
+    return exact, tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN,
+                                    mergeable_ranks=ranks, special_tokens={}), re.compile(slow)
+
+
+def byte_tokens(tokenizer_file: str) -> tuple[dict[bytes, int], list[str]]:
+    """The id of each token's bytes in a byte-level BPE file, and the spellings of its special tokens."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        held = json.load(file)
     # such files write each byte as one printable character
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {token.content for token in exact.get_added_tokens_decoder().values()}
-    ranks = {bytes(map(byte_of.get, token)): i for token, i in vocabulary.items() if token not in special}
-    return exact, tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT_PATTERN,
-                                    mergeable_ranks=ranks, special_tokens={})
+    special = [token["content"] for token in held["added_tokens"]]
+    return {bytes(map(byte_of.get, token)): i for token, i in held["model"]["vocab"].items() if token not in special}, special
+
 
+def token_ids(text: str, tokenizer_file: str, plain: bool = False) -> list[int]:
+    """The ids of a text, as the tokenizer gives them without adding special tokens.
 
-def token_ids(text: str, tokenizer_file: str) -> list[int]:
-    """The ids of a text; spellings of special tokens in it are ordinary text."""
-    exact, fast = _encoders(tokenizer_file)
-    if _LONG_RUN.search(text):
+    A special token spelled out in the text gets its own id, or with ``plain`` those of ordinary text.
+    """
+    exact, fast, slow = _encoders(tokenizer_file, plain)
+    if (not plain or len(text) > 2000) and slow.search(text):
         return exact.encode(text, add_special_tokens=False).ids
     return fast.encode_ordinary(text)
 

@@ -114,7 +114,7 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "Déjà vu — 12 <b>!\n\n  x", "  ", "a" * 5_000, "many words " * 900, "😀​\x00 ﷽", "\n" * 3_000]
+    texts = [None, "", "a <|endoftext|> b<|endoftext|>", "Déjà vu — 12 <b>!\n\n  x", "  ", "a" * 5_000, "many words " * 900, "😀​\x00 ﷽", "\n" * 3_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {}
     for r in packing.tokenised_pieces(docs, path).orderBy("doc_id", "piece").collect():
