@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotativa.llm import (alignment, chat, decontaminate, embeddings, language, packing, pieces, repeats,
-                          sharding, simhash, toxicity, urls)
+from rotativa.llm import (alignment, chat, decontaminate, embeddings, language, packing, periodic, pieces,
+                          repeats, sharding, simhash, toxicity, urls)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -111,3 +111,21 @@ def aligned_tokenizers(spark: SparkSession, root: str, tokenizer_dir: str | None
                                      _tokenizer("piece_bpe_32k.model", tokenizer_dir))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return aligned.select("*", digest.alias("groups_sha256")).drop("groups")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the one with most periods, and checksums.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each run, ``collapsed_sha256`` the
+    text that is left when each run keeps one period.
+    """
+    found = periodic.collapse_runs(docs.select("doc_id", "text"))
+    more = "a.length * b.period > b.length * a.period"  # exact, where a quotient would be rounded
+    longest = F.expr(f"reduce(runs, cast(null as struct<start:long,length:long,period:long>), "
+                     f"(a, b) -> if(a is null or not ({more} or a.length * b.period = b.length * a.period), b, a))")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "longest.*", F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
