@@ -46,6 +46,8 @@ def default_run_time(day: str) -> dt.datetime:
 def _run_time_column(run_time) -> Column:
     if run_time is None:
         return star.run_time_at("date")
+    if isinstance(run_time, Column):
+        return run_time
     return F.lit(utc(run_time)).cast("timestamp")
 
 

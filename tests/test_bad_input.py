@@ -17,8 +17,17 @@ def test_text_after_the_root_is_rejected_and_a_byte_order_mark_is_not(spark):
     assert [found[i][0] for i in (3, 4, 5)] == ["malformed_xml", "malformed_xml", "null_payload"]
 
 
+def test_elements_within_a_feed_may_be_called_like_its_root(spark):
+    inner = GOOD.replace("<channel>", "<channel><x:feed a='>'>1</x:feed><rss><rss/></rss>")
+    atom = "<a:feed xmlns:a='u'><feed/><rss></rss><a:entry><a:title>Hola</a:title></a:entry></a:feed>"
+    payloads = [inner, atom, inner + GOOD, inner + "<rss/>", "<rss/>", "<rss/><rss/>", "<rss><feed></rss>"]
+    rows = parse_payloads(spark.createDataFrame(list(enumerate(payloads)), "id int, payload string"))
+    reasons = {r.id: r.reject_reason for r in rows.collect()}
+    assert reasons == dict(enumerate([None, None, "malformed_xml", "malformed_xml", None, "malformed_xml", "malformed_xml"]))
+
+
 def test_references_to_no_character_stay_as_written(spark):
-    texts = ["&#9999999; a", "&#xD800; b", "&#233;&#xE9;", "&iquest;Por qu&eacute;?", "&#0;"]
+    texts = ["&#9999999; a", "&#xD800; b", "&#00000233;&#xE9;", "&iquest;Por qu&eacute;?", "&#0;"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(decode_entities(F.col("t")).alias("d"))
     assert [r.d for r in rows.collect()] == ["&#9999999; a", "&#xD800; b", "éé", "¿Por qué?", "&#0;"]
 
