@@ -67,6 +67,28 @@ def top_topics_per_day(counts: DataFrame, k: int = 200) -> DataFrame:
     return ranked.select("date", "rank", "newspaper", "topic", "topic_count")
 
 
+def approx_top_topics_per_day(silver: DataFrame, k: int = 200, slices: int = 8, tracked: int = 1 << 14) -> DataFrame:
+    """Per date, about the k largest (newspaper, topic) counts, from sketches instead of a count of every pair.
+
+    The pairs of a date are dealt out to ``slices`` by their hash, and each slice keeps a sketch of its
+    frequent pairs. A count is never too low, and too high by at most 1.75 / ``tracked`` of the slice's
+    occurrences. A slice with no more than ``tracked`` pairs is exact. What travels between tasks
+    grows with the sketches' size, not with the number of pairs.
+    """
+    named = silver.where(F.col("newspaper").isNotNull())
+    terms = _explode_terms(named, F.concat("tokens_clean", "bigrams"), "topic", ["date", "newspaper"])
+    pair = F.concat(F.length("newspaper"), F.lit(":"), "newspaper", "topic")  # the length tells where the topic starts
+    sketches = (terms.select("date", pair.alias("pair")).groupBy("date", F.pmod(F.xxhash64("pair"), F.lit(slices)).alias("slice"))
+                .agg(F.expr(f"approx_top_k(pair, {tracked}, {tracked})").alias("found")))
+    size = F.substring_index("found.item", ":", 1)
+    start = F.length(size) + 2
+    counts = sketches.select("date", F.explode("found").alias("found")).select(
+        "date", F.substring("found.item", start, size.cast("int")).alias("newspaper"),
+        F.substring("found.item", start + size.cast("int"), F.length("found.item")).alias("topic"),
+        F.col("found.count").alias("topic_count"))
+    return top_topics_per_day(counts, k).drop("rank")
+
+
 def top_topics_per_newspaper_day(counts: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(counts, ["date", "newspaper"], [F.desc("topic_count"), F.asc("topic")], k)
     return ranked.select("date", "newspaper", "rank", "topic", "topic_count")

@@ -247,6 +247,11 @@ def known_topic_coverage(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("new", F.col("staged") - F.col("known"))
 
 
+def approx_top_topics(spark: SparkSession, root: str) -> DataFrame:
+    """About the 200 most frequent (newspaper, topic) pairs of each day, without counting every pair."""
+    return counting.approx_top_topics_per_day(common.silver(spark, root))
+
+
 def approx_count_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Per day, approximate p50/p90/p99/p99.9 of the (newspaper, topic) counts, exact n and max."""
     c = common.topic_counts(spark, root)
