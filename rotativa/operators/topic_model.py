@@ -1,67 +1,98 @@
-"""Latent topics over headline tokens with Spark ML (CountVectorizer + online LDA).
+"""Latent topics over headline tokens with Spark ML's online LDA.
 
-Only the vocabulary (``vocab_size`` terms) and the topic-term matrix (k x vocabulary)
-live on the driver; documents stay distributed and the online optimizer samples them
-in mini-batches.
+Words are counted in a fixed number of buckets by their hash, so the model on the driver has the same
+size however many words the headlines hold. Every pass of the fit reads every headline.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotativa.sources.scratch import stored
 
-@dataclass
-class TopicModel:
-    vectorizer: CountVectorizerModel
-    lda: LDAModel
-
-    @property
-    def k(self) -> int:
-        return self.lda.getK()
-
-
-def documents(silver: DataFrame) -> DataFrame:
-    """Headline rows with their non-empty kept tokens as the bag of words."""
-    return silver.withColumn("words", F.filter("tokens_clean", lambda t: t != ""))
-
-
-def fit(silver: DataFrame, k: int = 10, max_iter: int = 20, seed: int = 7,
-        vocab_size: int = 1 << 24, min_df: float = 1.0) -> TopicModel:
-    docs = documents(silver).where(F.size("words") > 0).select("words")
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size,
-                                 minDF=min_df).fit(docs)
-    vectors = vectorizer.transform(docs).where(F.exists(vector_to_array("features"), lambda x: x > 0))
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features",
-              subsamplingRate=0.1).fit(vectors)
-    return TopicModel(vectorizer, lda)
-
-
-def topic_terms(model: TopicModel, terms_per_topic: int = 10) -> DataFrame:
-    """(topic, term_rank, term, weight) for each learned topic's leading terms."""
-    described = model.lda.describeTopics(terms_per_topic)
-    terms = described.sparkSession.createDataFrame(enumerate(model.vectorizer.vocabulary), "term_index int, term string")
-    pairs = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    return pairs.join(terms, F.col("tw.termIndices") == F.col("term_index")).select(
-        F.col("topic").cast("int").alias("topic"),
-        (F.col("pos") + 1).cast("int").alias("term_rank"),
-        "term",
-        F.col("tw.termWeights").alias("weight"))
-
-
-def dominant_topics(model: TopicModel, silver: DataFrame) -> DataFrame:
-    """Every headline row with its highest-weight topic (null when it keeps no token)."""
-    docs = documents(silver)
-    scored = model.lda.transform(model.vectorizer.transform(docs))
-    dist = vector_to_array("topicDistribution")
-    best = F.array_max(dist)
-    has_words = F.exists(vector_to_array("features"), lambda x: x > 0)
-    return scored.select(
-        "date", "newspaper", "title",
-        F.when(has_words, (F.array_position(dist, best) - 1).cast("int")).alias("topic"),
-        F.when(has_words, best).alias("weight"))
+TOPIC_TERMS = "topic int, term_rank int, term string, weight double"
+
+
+def bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")
+
+
+def word_counts(silver: DataFrame, buckets: int) -> DataFrame:
+    """Headline rows with ``features``: how often each bucket's words occur among the non-empty kept tokens."""
+    words = F.transform(F.filter("tokens_clean", lambda t: t != ""), lambda t: bucket(t, buckets))
+    vectorizer = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], "buckets", "features")
+    return vectorizer.transform(silver.withColumn("buckets", F.coalesce(words, F.array().cast("array<string>")))).drop("buckets")
+
+
+def has_words() -> Column:
+    return F.exists("tokens_clean", lambda t: t != "")
+
+
+def fit(silver: DataFrame, k: int = 10, passes: int = 8, seed: int = 7, buckets: int = 1 << 16) -> LDAModel | None:
+    """Learn ``k`` topics from all headlines that keep a word; None if there are none."""
+    counted = stored(silver.where(has_words()).select("tokens_clean"), "model-words")
+    if counted.isEmpty():
+        return None
+    return LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
+               featuresCol="features").fit(word_counts(counted, buckets).select("features"))
+
+
+def topic_terms(model: LDAModel | None, silver: DataFrame, terms_per_topic: int = 10) -> DataFrame:
+    """(topic, term_rank, term, weight) for each learned topic's leading buckets, named by their most frequent word."""
+    if model is None:
+        return silver.sparkSession.createDataFrame([], TOPIC_TERMS)
+    described = model.describeTopics(terms_per_topic)
+    pairs = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "found"))
+    pairs = pairs.select("topic", (F.col("pos") + 1).alias("term_rank"), F.col("found.termIndices").cast("string").alias("bucket"),
+                         F.col("found.termWeights").alias("weight"))
+    leading = F.broadcast(pairs.select("bucket").distinct())  # no more than topics x terms_per_topic
+    words = (silver.select(F.explode_outer("tokens_clean").alias("term")).where("term != ''")
+             .withColumn("bucket", bucket(F.col("term"), model.vocabSize())).join(leading, "bucket")
+             .groupBy("bucket", "term").count()
+             .groupBy("bucket").agg(F.min_by("term", F.struct(-F.col("count"), "term")).alias("term")))
+    return pairs.join(words, "bucket").select(*(c.split()[0] for c in TOPIC_TERMS.split(", ")))
+
+
+def dominant_topics(model: LDAModel | None, silver: DataFrame) -> DataFrame:
+    """Every headline row with its highest-weight topic (null when it keeps no word)."""
+    rows = ["date", "newspaper", "title"]
+    if model is None:
+        return silver.select(*rows, F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"))
+    scored = model.transform(word_counts(silver, model.vocabSize())).withColumn("share", vector_to_array("topicDistribution"))
+    best = F.array_max("share")
+    return scored.select(*rows, F.when(has_words(), F.array_position("share", best) - 1).cast("int").alias("topic"),
+                         F.when(has_words(), best).alias("weight"))
+
+
+def match_topics(old: dict[int, dict[str, float]], new: dict[int, dict[str, float]], least: float = 0.3) -> dict[int, int]:
+    """Keys for newly learned topics: that of the old topic most alike, or the next free one.
+
+    Topics are their terms' weights, and alike by cosine. The most similar pair is matched first, each
+    topic at most once, and pairs less than ``least`` alike not at all.
+    """
+
+    def cosine(a: dict[str, float], b: dict[str, float]) -> float:
+        def size(weights: Iterable[float]) -> float:
+            return math.sqrt(sum(w * w for w in weights))
+
+        shared = sum(w * b.get(term, 0.0) for term, w in a.items())
+        return shared / (size(a.values()) * size(b.values()) or 1.0)
+
+    alike = sorted(((cosine(terms, old[key]), topic, key) for topic, terms in new.items() for key in old),
+                   key=lambda pair: (-pair[0], pair[1:]))
+    keys: dict[int, int] = {}
+    for similarity, topic, key in alike:
+        if similarity >= least and topic not in keys and key not in keys.values():
+            keys[topic] = key
+    free = max(old, default=0)
+    for topic in sorted(new.keys() - keys.keys()):
+        free += 1
+        keys[topic] = free
+    return keys

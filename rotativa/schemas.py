@@ -51,6 +51,11 @@ DIM_NEWSPAPERS = KNOWN_NEWSPAPERS
 DIM_TOPICS = KNOWN_TOPICS
 FACT_NEWSPAPER_TOPIC = TOPIC_FACTS
 
+# Star of learned topics: one row per leading term of a version's topic, and headlines per day.
+I = T.IntegerType()
+LEARNED_TOPICS = _struct(("version", I), ("id_topic", L), ("name", S), ("term_rank", I), ("term", S), ("weight", T.DoubleType()))
+LEARNED_TOPIC_FACTS = _struct(("date", S), ("id_newspaper", L), ("id_topic", L), ("headlines", L), ("version", I))
+
 INPUT_TABLES = {
     "headlines": HEADLINES,
     "feed_payloads": FEED_PAYLOADS,
