@@ -35,12 +35,12 @@ def has_words() -> Column:
     return F.exists("tokens_clean", lambda t: t != "")
 
 
-def fit(silver: DataFrame, k: int = 10, passes: int = 8, seed: int = 7, buckets: int = 1 << 16) -> LDAModel | None:
+def fit(silver: DataFrame, k: int = 10, passes: int = 5, seed: int = 7, buckets: int = 1 << 16) -> LDAModel | None:
     """Learn ``k`` topics from all headlines that keep a word; None if there are none."""
     counted = stored(silver.where(has_words()).select("tokens_clean"), "model-words")
     if counted.isEmpty():
         return None
-    return LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
+    return LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
                featuresCol="features").fit(word_counts(counted, buckets).select("features"))
 
 

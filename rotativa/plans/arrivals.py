@@ -80,7 +80,7 @@ class ArrivalLoader:
         return days
 
 
-def load_new_feed_payloads(spark: SparkSession, root: str, runs_per_pass: int = 40) -> DataFrame:
+def load_new_feed_payloads(spark: SparkSession, root: str, runs_per_pass: int = 366) -> DataFrame:
     """The facts of every fetched day, with names, once all stored payloads are taken.
 
     The runs are made up for in passes of up to ``runs_per_pass``; any number gives the same facts.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotativa.functions import text
-from rotativa.operators import cleaning, counting, quality
+from rotativa.operators import bursts, cleaning, counting, quality
 from rotativa.operators.stopwords import merged_stop_list as merge_stop_lists
 from rotativa.plans import common
 from rotativa.sources.lake import Lake
@@ -247,6 +247,15 @@ def known_topic_coverage(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("new", F.col("staged") - F.col("known"))
 
 
+def topic_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which far more headlines than usual hold a topic."""
+    silver = common.silver(spark, root).where(quality.valid_day(F.col("date")))
+    days = [tuple(r) for r in silver.groupBy("date").count().orderBy("date").collect()]
+    topics = silver.select("date", F.explode_outer(F.array_distinct(F.concat("tokens_clean", "bigrams"))).alias("topic"))
+    mentions = topics.where("topic is not null").groupBy("topic", "date").agg(F.count(F.lit(1)).alias("held"))
+    return bursts.topic_bursts(mentions, days)
+
+
 def approx_top_topics(spark: SparkSession, root: str) -> DataFrame:
     """About the 200 most frequent (newspaper, topic) pairs of each day, without counting every pair."""
     return counting.approx_top_topics_per_day(common.silver(spark, root))

@@ -53,14 +53,19 @@ def stream_feeds_to_bronze(spark: SparkSession, root: str, work_dir: str | None
 
 
 def stream_drop_retries(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Payloads without their retries: the first of equal (feed, day, payload text) rows."""
+    """Payloads without their retries: the first of equal (feed, day, payload text) rows.
+
+    A day's payloads are remembered for four days; what comes in later counts as new.
+    """
     work = work_dir or new_work_dir(spark, "stream-retries")
     stream = read_table_stream(spark, root, "feed_payloads", schemas.FEED_PAYLOADS)
     keyed = stream.withColumn("content", F.coalesce(
         F.sha2("payload", 256), F.concat(F.lit("null payload "), F.col("payload_id").cast("string"))))
     run_to_first_rows(keyed, f"{work}/payloads", f"{work}/checkpoint", ["feed_key", "fetch_date", "content"],
-                      ["ingested_at", "payload_id"])
-    return spark.read.schema(schemas.FEED_PAYLOADS).parquet(f"{work}/payloads")
+                      ["ingested_at", "payload_id"], day="fetch_date",
+                      expired=F.to_date(utc_day("ingested_at")) > F.date_add("fetch_date", 4))
+    return (spark.read.schema(schemas.FEED_PAYLOADS).parquet(f"{work}/payloads")
+            .select(*schemas.FEED_PAYLOADS.fieldNames()))
 
 
 _COUNTS = T.StructType([T.StructField("date", T.DateType()), T.StructField("newspaper", T.StringType()),

@@ -1,11 +1,14 @@
 """Stream jobs called again on their work folder take only new files and end as one whole run would."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rotativa.plans import stream_jobs
+from rotativa.sources.partitions import read_partitions
+from rotativa.streaming import first_seen
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -43,3 +46,16 @@ def test_second_call_continues_the_first(spark, tmp_dir, name):
     if name == "stream_new_topic_alerts":
         alerts = spark.read.parquet(os.path.join(work, "alerts"))
         assert alerts.count() == alerts.select("topic").distinct().count() == len(second)
+
+
+def test_a_batch_reads_only_its_own_days_and_old_keys_expire(spark, tmp_dir, monkeypatch):
+    def batch(*rows):
+        return spark.createDataFrame([(k, dt.date(2024, 3, day), at) for k, day, at in rows], "k string, day date, at int")
+
+    read, sink = [], f"{tmp_dir}/sink"
+    monkeypatch.setattr(first_seen, "read_partitions", lambda *a: read.append(sorted(a[5])) or read_partitions(*a))
+    for rows in (batch(("a", 1, 1), ("a", 1, 0), ("b", 1, 1)), batch(("a", 1, 2), ("a", 2, 2)), batch(("b", 1, 9), ("a", 2, 3), ("c", 2, 3))):
+        first_seen.append_unseen(rows, sink, ["k", "day"], ["at"], "day", F.col("at") > F.dayofmonth("day") + 4)
+    assert read == [[dt.date(2024, 3, 1)], [dt.date(2024, 3, 1), dt.date(2024, 3, 2)], [dt.date(2024, 3, 2)]]
+    found = sorted((r.k, r.day.day, r["at"]) for r in spark.read.parquet(sink).collect())
+    assert found == [("a", 1, 0), ("a", 2, 2), ("b", 1, 1), ("b", 1, 9), ("c", 2, 3)]
