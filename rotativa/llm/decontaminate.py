@@ -90,6 +90,7 @@ class ItemIndex:
         self.item_of = np.repeat(long, [len(g) for g in grams])[order]
         self.place_of = np.concatenate([*map(np.arange, map(len, grams)), np.empty(0, np.int64)]).astype(np.int64)[order]
         self.grams = self.grams[order]
+        self._leave_out_repeats()
         # edits cut an item into edits + 1 pieces, so any match has one of so many characters unchanged
         pieces = -(-(self.sizes[long] - self.edits[long]) // (self.edits[long] + 1))
         self.seed = int(min(pieces.min(initial=2 * Q), 2 * Q))
@@ -97,6 +98,22 @@ class ItemIndex:
         self.table = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.table[self.seeds >> np.uint64(64 - _TABLE_BITS)] = True
 
+    def _leave_out_repeats(self) -> None:
+        """Stops counting the q-grams that an item repeats, such as those of a blank to fill in.
+
+        In a text with a long row of such characters, each would be shared once per pair of places.
+        A match may lose all of them, so the item's bound falls by as many. Items that would be left
+        without a bound keep their q-grams.
+        """
+        starts = np.flatnonzero(np.r_[True, (self.grams[1:] != self.grams[:-1]) | (self.item_of[1:] != self.item_of[:-1])][:len(self.grams)])
+        times = np.diff(np.r_[starts, len(self.grams)])
+        repeated = np.repeat(times > 2, times)
+        lost = np.bincount(self.item_of[repeated], minlength=len(self.items))
+        lost[lost >= self.needed] = 0
+        self.needed = self.needed - lost
+        kept = ~(repeated & (lost[self.item_of] > 0))
+        self.grams, self.item_of, self.place_of = self.grams[kept], self.item_of[kept], self.place_of[kept]
+
     def _seeds(self, grams: np.ndarray) -> np.ndarray:
         """A hash of the ``seed`` characters at each position, from the q-grams at their two ends."""
         apart = self.seed - Q
@@ -110,7 +127,10 @@ class ItemIndex:
         found = {}
         for i in self.short:
             item_id, item = self.items[i]
-            if (at := points.tobytes().find(item.tobytes())) >= 0 and at % 4 == 0:
+            at = points.tobytes().find(item.tobytes())
+            while at % 4 and at >= 0:  # found across characters
+                at = points.tobytes().find(item.tobytes(), at + 1)
+            if at >= 0:
                 found[i] = Leak(item_id, at // 4, at // 4 + len(item), 0)
         grams = _grams(points)
         seeds = self._seeds(grams)

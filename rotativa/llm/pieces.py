@@ -25,22 +25,26 @@ from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Encoded parts that each Python worker remembers; the result doesn't depend on it.
-REMEMBERED_PARTS = 500_000
+#: Encoded parts and tested pairs that each Python worker remembers; results don't depend on it.
+REMEMBERED = 200_000
 _NEVER = -math.inf
 
 codecs.register_error("one-mark-a-byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
 class _Remembered(dict):
-    """The results of a function, by its argument."""
+    """A function's results by argument: always the latest ones, and up to twice as many."""
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[str], bytes], latest: int):
         super().__init__()
-        self.function = function
+        self.function, self.latest, self.older = function, latest, {}
 
     def __missing__(self, key: str) -> bytes:
-        self[key] = found = self.function(key)
+        found = self.older.get(key) or self.function(key)
+        if len(self) >= self.latest:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
         return found
 
 
@@ -72,8 +76,8 @@ class PieceCodec:
                 self.longer.add_word(piece, piece)
         self.longer.make_automaton()
         self.part = self._part_pattern()
-        self.parts = _Remembered(self._part_ids)
-        self.stay_apart = functools.lru_cache(maxsize=1 << 20)(self._stay_apart)
+        self.parts = _Remembered(self._part_ids, REMEMBERED)
+        self.stay_apart = functools.lru_cache(maxsize=REMEMBERED)(self._stay_apart)
 
     def _part_pattern(self) -> re.Pattern:
         """Parts of a text that no piece reaches across: mostly words with the space before them."""
@@ -118,7 +122,7 @@ class PieceCodec:
 
     def _part_ids(self, part: str) -> bytes:
         last = list(part)  # the last piece of each prefix: one character, unless a longer piece fits
-        settled, apart = -1, self.stay_apart
+        settled, apart, id_of = -1, self.stay_apart, self.id_of
         for at, piece in self.longer.iter(part):
             if at != settled:
                 before = at - len(piece)
@@ -128,8 +132,8 @@ class PieceCodec:
         ids, at = array("i"), len(part) - 1
         while at >= 0:
             piece = last[at]
-            if piece in self.id_of:
-                ids.append(self.id_of[piece])
+            if piece in id_of:
+                ids.append(id_of[piece])
             else:
                 ids.extend(self.byte_ids[b] for b in reversed(piece.encode()))
             at -= len(piece)
@@ -139,10 +143,7 @@ class PieceCodec:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin and end ids."""
         parts = self.part.findall(self.model.normalize(text))
-        ids = np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), dtype=np.int32)
-        if len(self.parts) > REMEMBERED_PARTS:
-            self.parts.clear()
-        return ids
+        return np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), dtype=np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that are no UTF-8 become U+FFFD one by one."""

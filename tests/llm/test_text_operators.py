@@ -5,6 +5,7 @@ All texts are invented for these tests.
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -91,6 +92,46 @@ def test_leaks_survive_edits_and_clean_text_has_none(spark):
     assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()} == {2, 3, 4, 5}
 
 
+def edits_within(item: str, text: str) -> int:
+    """The fewest edits that make the item a part of the text, by the whole alignment matrix."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        row, above = [i], row
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j - 1] + (a != b), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_leaks_equal_a_full_alignment():
+    rng = random.Random(21)
+
+    def made(n: int) -> str:
+        return "".join(rng.choices(["a", "b", "c d", "__________", "e" * 9, "\u0161x"], k=n))
+
+    items = [(i, made(rng.randrange(3, 25)).strip()) for i in range(40)]
+    index = decontaminate.ItemIndex(items)
+    found = 0
+    for _ in range(90):
+        inner = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(4)):
+            inner[rng.randrange(len(inner))] = rng.choice(["", "z", "__"])
+        text = made(6) + "".join(inner) + made(6)
+        leaks = {leak.item_id: leak.edits for leak in index.search(text)}
+        expected = {i: edits_within(item, text) for i, item in items}
+        assert leaks == {i: n for i, n in expected.items() if n <= index.edits[i]}
+        found += len(leaks)
+    assert found > 60
+
+
+def test_blanks_to_fill_in_do_not_stall_on_a_line():
+    rng = random.Random(22)
+    items = [(i, f"{words(rng, 12)} {'_' * rng.randrange(10, 40)} {words(rng, 12)}") for i in range(200)]
+    index = decontaminate.ItemIndex(items)
+    start = time.perf_counter()
+    found = index.search("_" * 10_000 + items[7][1] + "_" * 10_000)
+    assert [leak.item_id for leak in found] == [7] and time.perf_counter() - start < 1
+
+
 def test_packing_is_gapless_whole_and_near_the_bound(spark):
     rng = random.Random(2)
     lengths = [rng.randrange(1, 1025) for _ in range(3_000)]
