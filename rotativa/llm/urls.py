@@ -7,8 +7,10 @@ occur in harmless addresses, reject it only when several different ones occur.
 
 from __future__ import annotations
 
+import csv
 import functools
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
@@ -17,13 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Terms that hardly occur outside of adult, gambling, pill and link-spam sites.
-STRICT_TERMS = ("adult", "camgirls", "casino", "escorts", "hentai", "jackpot", "milf", "porn", "porno",
-                "pornhub", "sexcam", "slots", "spam", "viagra", "xxx", "xvideos")
-#: Terms that need company: each also occurs in the addresses of harmless pages.
-SOFT_TERMS = ("ads", "bet", "bets", "betting", "bonus", "buy", "cam", "cheap", "click", "dating", "deal",
-              "farm", "free", "girls", "hot", "loan", "loans", "nude", "pharma", "pill", "pills", "poker",
-              "promo", "replica", "sex", "sexy", "track", "tracker", "tube", "win", "winner")
+#: The vocabulary that comes with the library: term, category, language and weight, strict or soft.
+TERMS_FILE = Path(__file__).with_name("url_terms.csv")
+
+
+class Terms(NamedTuple):
+    """``strict`` terms reject a URL alone; each ``soft`` one also occurs in harmless addresses."""
+
+    strict: tuple[str, ...]
+    soft: tuple[str, ...]
+
+
+def read_terms(path: str | Path = TERMS_FILE, categories: Collection[str] | None = None) -> Terms:
+    """The terms of a CSV file with the columns ``term`` and ``weight``, or those of some categories."""
+    with open(path, encoding="utf-8", newline="") as file:
+        rows = [row for row in csv.DictReader(file) if categories is None or row["category"] in categories]
+    return Terms(*(tuple(row["term"] for row in rows if row["weight"] == weight) for weight in Terms._fields))
 
 
 class Rule(NamedTuple):
@@ -83,15 +94,14 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_hits: int = 2) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), terms: Terms | None = None, soft_hits: int = 2) -> DataFrame:
     """(page_id, host, path, rule, verdict) per row of ``pages``; verdict is allow or block.
 
-    The longest rule that fits decides; without one, the vocabulary does. A null or empty url, or
+    The longest rule that fits decides; without one, the vocabulary does, by default the library's own. A null or empty url, or
     one without ``://``, has an empty host and path, so no rule fits it; null and empty urls are
-    allowed. Repeated rows are judged one by one. Html and other columns are not read.
+    allowed. Repeated rows are judged one by one, and an empty table gives an empty result. Html and other columns are not read.
     """
-    strict, soft = tuple(strict), tuple(soft)
+    strict, soft = terms or read_terms()
 
     @pandas_udf("boolean")
     def blocked(urls: pd.Series) -> pd.Series:

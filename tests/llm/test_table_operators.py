@@ -44,10 +44,24 @@ def test_vectors_link_like_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(301, 307))
 
 
+def test_urls_by_a_vocabulary_of_ones_own(spark, tmp_path):
+    (tmp_path / "terms.csv").write_text("term,category,weight\nmoho,mould,strict\nrojo,colour,soft\nazul,colour,soft\nñu,animal,strict\n")
+    rows = ["http://a.org/moho", "http://a.org/mohoso", "http://a.org/rojo-rojo", "http://rojo.org/AZUL", "http://ñu.org", "http://a.org/casino"]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+
+    def blocked(**options):
+        terms = urls.read_terms(tmp_path / "terms.csv", **options)
+        return {r.page_id for r in urls.judge_urls(pages, terms=terms).collect() if r.verdict == "block"}
+
+    assert blocked() == {0, 3, 4}
+    assert blocked(categories=["colour"]) == {3}
+    assert set(urls.read_terms().strict).isdisjoint(urls.read_terms().soft)
+
+
 def test_urls_by_rule_and_by_vocabulary(spark):
     rules = [urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/")]
     rows = ["http://A.Example.NET/en/x?casino", "http://a.net/en", "http://net?x", "http://my-casino.org/", "http://occasino.org/",
-            "http://free.org/", "http://free-bets.org/", None, "", "casino", "http://x.org#free-pills"]
+            "http://odds.org/", "http://bonus-bets.org/", None, "", "casino", "http://x.org#discount-meds"]
     got = {r.page_id: r for r in urls.judge_urls(
         spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"), rules).collect()}
     assert [got[i].verdict for i in range(len(rows))] == [

@@ -170,12 +170,13 @@ def test_language_of_held_out_text(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["stru", "ench", "gt"]}
     made = [(i, " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(40)), lang)
             for i in range(60) for lang in [rng.choice(list(sounds))]]
+    made += [(-1, "ᚠᚢᚦ ᚬᚱᚴ", "rare"), (103, "ᚴᚱ ᚦᚢᚬ", "rare")]  # one short text to learn from
     model = language.learn(spark.createDataFrame(made, "doc_id long, text string, lang string").where("doc_id < 40"))
     odd = [(100, None, None), (101, "12 !?", None), (102, "漢字", None)]
     docs = spark.createDataFrame(made + odd, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language.identify_languages(docs, model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in made)
-    assert [found[i].lang_pred for i in (100, 101)] == ["und", "und"] and found[102].lang_pred in sounds
+    assert [found[i].lang_pred for i in (100, 101)] == ["und", "und"] and found[102].lang_pred in {*sounds, "rare"}
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
