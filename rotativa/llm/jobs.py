@@ -98,11 +98,10 @@ def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into SentencePiece ids and decoded again, as checksums of both."""
-    model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
-    ids = _table(spark, root, "documents").select("doc_id", pieces.piece_ids(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(pieces.text_of_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+    found = pieces.encode_and_decode(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def aligned_tokenizers(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -15,18 +15,21 @@ import itertools
 import math
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Encoded parts and tested pairs that each Python worker remembers; results don't depend on it.
 REMEMBERED = 200_000
+ROWS_AT_A_TIME = 200
 _NEVER = -math.inf
 
 codecs.register_error("one-mark-a-byte", lambda error: ("�" * (error.end - error.start), error.end))
@@ -179,3 +182,25 @@ def text_of_pieces(ids: Column, model_file: str) -> Column:
         return pd.Series([codec(model_file).decode(() if own is None else own.tolist()) for own in arrays], dtype=object)
 
     return decoded(ids)
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, ids, decoded): the ids of every text, and the text that they give again.
+
+    Both are made in one pass over a few texts at a time, so memory stays bounded by the longest text.
+    Null texts count as empty; repeated rows are encoded one by one; an empty table gives an empty result.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model_file)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_A_TIME):
+                rows = batch.slice(at, ROWS_AT_A_TIME)
+                ids = [own.encode(text.as_py() or "") for text in rows["text"]]
+                offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                decoded = [own.decode(found.tolist()) for found in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")

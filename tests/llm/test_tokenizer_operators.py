@@ -33,9 +33,10 @@ def texts():
 def test_ids_and_text_equal_the_librarys(spark, texts):
     model = SentencePieceProcessor(model_file=model_file())
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    encoded = docs.select("doc_id", pieces.piece_ids(F.col("text"), model_file()).alias("ids"))
+    encoded = docs.where("doc_id < 50").select("doc_id", pieces.piece_ids(F.col("text"), model_file()).alias("ids"))
     rows = encoded.select("*", pieces.text_of_pieces(F.col("ids"), model_file()).alias("decoded")).collect()
-    assert len(rows) == len(texts)
+    rows += pieces.encode_and_decode(docs, model_file()).collect()
+    assert len(rows) == 50 + len(texts)
     for r in rows:
         expected = model.encode(texts[r.doc_id] or "")
         assert (r.ids, r.decoded) == (expected, model.decode(expected)), r.doc_id
