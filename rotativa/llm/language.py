@@ -20,8 +20,10 @@ from rotativa.llm.words import letter_words
 
 #: Labelled texts that a model is learned from, at most; every text is identified.
 TRAINING_DOCUMENTS = 10_000
-#: Words that occur less often in these, by language, count as unknown and are scored by their n-grams.
+#: Words and long n-grams that occur less often in these, by language, back off to shorter n-grams.
 LEAST_COUNT = 5
+#: N-grams of at most so many bytes are always learned.
+SHORT_NGRAM = 3
 LONGEST_NGRAM = 5
 UNKNOWN = "und"
 #: What an entry scores, in powers of ten, in a language that never shows it.
@@ -108,8 +110,8 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS, least_count: int = LE
     """A model from the rows of ``docs`` (doc_id, text, lang) that have a language.
 
     Learned from are the ``most`` rows with the smallest hashes of their ids. Spark counts
-    their words and n-grams. The model has all n-grams, so that even a language with one short text
-    can be found, and the words that occur ``least_count`` times.
+    their words and n-grams. The model has all short n-grams, so that even a language with one short text
+    can be found, and the words and longer n-grams that occur ``least_count`` times.
     """
 
     @pandas_udf("array<binary>")
@@ -128,7 +130,7 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS, least_count: int = LE
     grams = (words.select("lang", "n", F.explode(ngrams_of("entry")).alias("entry")).groupBy("lang", "entry")
              .agg(F.sum("n").alias("n")))
     counted = (words.withColumn("is_word", F.lit(True)).unionByName(grams.withColumn("is_word", F.lit(False)))
-               .where(~F.col("is_word") | (F.col("n") >= least_count)).select("lang", "entry", "is_word", "n"))
+               .where((F.col("n") >= least_count) | ~F.col("is_word") & (F.length("entry") <= SHORT_NGRAM)).select("lang", "entry", "is_word", "n"))
     return build_model(counted.orderBy("lang", "is_word", "entry").toPandas().itertuples(index=False))
 
 
