@@ -76,6 +76,19 @@ def star_report(facts: DataFrame, newspapers: DataFrame, topics: DataFrame) -> D
     return named.groupBy("date", "newspaper", "topic").agg(F.sum("topic_count").alias("topic_count"))
 
 
+def load_differences(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """Where stored counts differ from expected ones, both (date, newspaper, topic, topic_count).
+
+    A null date or name matches nothing.
+    """
+    key = ["date", "newspaper", "topic"]
+    both = (found.select(*key, F.col("topic_count").alias("stored_count"))
+            .join(expected.select(*key, F.col("topic_count").alias("expected_count")), key, "full_outer"))
+    problem = (F.when(F.col("stored_count").isNull(), "missing").when(F.col("expected_count").isNull(), "extra")
+               .when(F.col("stored_count") != F.col("expected_count"), "different"))
+    return both.select(*key, problem.alias("problem"), "stored_count", "expected_count").where("problem is not null")
+
+
 def fact_rerun_duplicates(facts: DataFrame) -> DataFrame:
     g = facts.groupBy("date", "id_newspaper", "id_topic").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotativa.functions import text
-from rotativa.operators import bursts, cleaning, counting, quality
+from rotativa.operators import bursts, cleaning, counting, phrases, quality
+from rotativa.operators.stopwords import load_stop_set
 from rotativa.operators.stopwords import merged_stop_list as merge_stop_lists
 from rotativa.plans import common
 from rotativa.sources.lake import Lake
@@ -261,6 +262,38 @@ def approx_top_topics(spark: SparkSession, root: str) -> DataFrame:
     return counting.approx_top_topics_per_day(common.silver(spark, root))
 
 
+def frequent_phrases(spark: SparkSession, root: str, least: int = 5) -> DataFrame:
+    """Recurring names and expressions of two or more words, with the newspapers and days that had them."""
+    return phrases.frequent_phrases(common.silver(spark, root), least)
+
+
+def newspaper_agenda_overlap(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """How far each day's top topics of every two newspapers overlap."""
+    return phrases.agenda_overlap(common.topic_counts(spark, root), k)
+
+
+def stop_list_effect(spark: SparkSession, root: str) -> DataFrame:
+    """The daily top counts that the custom stop list adds or removes, with the counts under both lists."""
+    lake = Lake(spark, root)
+    key = ["date", "newspaper", "topic"]
+
+    def counts(stop_words: list[str], name: str) -> DataFrame:
+        found = counting.topic_counts(cleaning.bronze_to_silver(lake.headlines(), stop_words))
+        return stored(found.select(*key, F.col("topic_count").alias(name)), name)
+
+    def top(found: DataFrame, name: str) -> DataFrame:
+        return counting.top_topics_per_day(found.withColumnRenamed(name, "topic_count"), common.DEFAULT_K).select(*key)
+
+    usual = counts(common.stop_words_of(lake), "count_with")
+    plain = counts(load_stop_set(None, "spanish"), "count_without")
+    top_usual, top_plain = stored(top(usual, "count_with"), "top-with"), stored(top(plain, "count_without"), "top-without")
+    changed = (top_plain.join(top_usual, key, "left_anti").withColumn("change", F.lit("removed"))
+               .unionByName(top_usual.join(top_plain, key, "left_anti").withColumn("change", F.lit("added"))))
+    return (changed.join(usual, key, "left").join(plain, key, "left")
+            .fillna(0, ["count_with", "count_without"])
+            .select(*key, "change", "count_with", "count_without"))
+
+
 def approx_count_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Per day, approximate p50/p90/p99/p99.9 of the (newspaper, topic) counts, exact n and max."""
     c = common.topic_counts(spark, root)

@@ -254,3 +254,12 @@ def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return star.integrity_checks(lake.topic_facts(), lake.known_newspapers(), lake.known_topics())
 
+
+def star_against_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Facts that the headlines don't bear out, or that were never loaded. Logs the dates to load again."""
+    expected = common.top_topics(spark, root).where(quality.valid_day(F.col("date")))
+    found = stored(star.load_differences(star_report(spark, root), expected.withColumn("date", F.to_date("date"))),
+                   "load-differences")
+    days = found.where("date is not null").select(F.col("date").cast("string")).distinct().orderBy("date").collect()
+    log.warning("%d dates to load again: %s", len(days), ", ".join(r.date for r in days))
+    return found
