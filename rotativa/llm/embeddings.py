@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: spherical k-means cells, compared block by block.
 
-Every vector belongs to the cell of its nearest centroid, and also to cells that are nearly as
-near, so that close vectors on either side of a border still meet. Cells are cut into blocks
+Every vector belongs to the cell of its nearest centroid, and also to cells whose border is near,
+so that close vectors on either side of a border still meet. Cells are cut into blocks
 and each pair of blocks is one task's matrix product, so no cell is ever held as a whole. A
 task returns counts and a few links that connect the same vectors as all of its links do.
 """
@@ -24,8 +24,9 @@ from rotativa.sources.scratch import stored
 TRAINING_VECTORS = 20_000
 CELL_VECTORS = 4_000
 BLOCK_VECTORS = 1_000
-#: How much less similar than the nearest centroid another one may be to get the vector as well.
-BORDER = 0.2
+#: Of linked vectors on two sides of a border, one is no farther from it than half their distance along the
+#: normal. In many dimensions that is small, and this many standard deviations of it are covered.
+BORDER_DEVIATIONS = 3.0
 #: Centroids closer than this are one, so that a dense group of copies is not scattered.
 SAME_CENTROID = 0.85
 
@@ -62,22 +63,45 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
             .select("vec_id", "label", F.transform("scaled", lambda x: x / F.col("norm")).alias("unit")))
 
 
-def _fit_centroids(units: DataFrame, count: int) -> np.ndarray | None:
+def _fit_centroids(units: DataFrame, count: int) -> tuple[np.ndarray, float] | None:
+    """The centroids, and the number of dimensions that the vectors use."""
     sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").select("unit").limit(TRAINING_VECTORS)
     found = [np.asarray(row.unit) for row in sample.toLocalIterator()]
     if not found:
         return None
     sizes = [len(v) for v in found]
     usual = max(set(sizes), key=sizes.count)
-    return spherical_kmeans(np.stack([v for v in found if len(v) == usual]), -(-count // CELL_VECTORS))
+    vectors = np.stack([v for v in found if len(v) == usual])
+    return spherical_kmeans(vectors, -(-count // CELL_VECTORS)), dimensions_used(vectors)
 
 
-def _cells(centroids: np.ndarray, border: float):
+def dimensions_used(vectors: np.ndarray) -> float:
+    """In how many directions the vectors spread: their length if in all alike, fewer if some matter more."""
+    centred = vectors - vectors.mean(axis=0)
+    spread = centred.T @ centred
+    return max(1.0, float(np.trace(spread) ** 2 / max((spread * spread).sum(), 1e-300)))
+
+
+def border_width(threshold: float, dimensions: float, deviations: float = BORDER_DEVIATIONS) -> float:
+    """How far outside a cell a vector may lie and still be in it; never more than makes every link certain."""
+    return float(np.sqrt(max(2 - 2 * threshold, 0.0))) / 2 * min(1.0, deviations / np.sqrt(dimensions))
+
+
+def cells_of(vector: np.ndarray, centroids: np.ndarray, width: float) -> np.ndarray:
+    """The vector's own cell and those whose border with it is at most ``width`` away."""
+    near = centroids @ vector
+    own = near.argmax()
+    # centroids are at most 2 apart, so no other cell can be close enough
+    close = np.flatnonzero(near >= near[own] - 2 * width)
+    apart = np.linalg.norm(centroids[close] - centroids[own], axis=1)
+    return close[near[own] - near[close] <= width * apart].astype(np.int32)
+
+
+def _cells(centroids: np.ndarray, width: float):
     @pandas_udf("array<int>")
     def cells(units: pd.Series) -> pd.Series:
-        size = centroids.shape[1]
-        return units.map(lambda v: np.flatnonzero((near := centroids @ v) >= near.max() - border).astype(np.int32)
-                         if len(v) == size else np.array([-len(v)], dtype=np.int32))  # other sizes: a cell each
+        return units.map(lambda v: cells_of(v, centroids, width) if len(v) == centroids.shape[1]
+                         else np.array([-len(v)], dtype=np.int32))  # other sizes: a cell each
 
     return cells
 
@@ -119,7 +143,8 @@ def compare_blocks(ids: np.ndarray, units: np.ndarray, blocks: np.ndarray, weigh
     return links, ids[_reached(len(ids), left[i], right[j])]
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, border: float = BORDER) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93,
+                           deviations: float = BORDER_DEVIATIONS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) per row of ``vectors`` (vec_id, embedding, label).
 
     Vectors of the same label link when their cosine reaches ``threshold``. n_links counts the
@@ -131,11 +156,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, border:
     distinct = stored(units.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n")),
                       "distinct-vectors")
     alone = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    centroids = _fit_centroids(distinct.withColumnRenamed("id", "vec_id"), distinct.count())
-    if centroids is None:
+    fitted = _fit_centroids(distinct.withColumnRenamed("id", "vec_id"), distinct.count())
+    if fitted is None:
         return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
-    placed = stored(distinct.withColumn("cells", _cells(centroids, border)("unit"))
+    centroids, dimensions = fitted
+    width = border_width(threshold, dimensions, deviations)
+    placed = stored(distinct.withColumn("cells", _cells(centroids, width)("unit"))
                     .withColumn("cell", F.explode("cells")), "cells")
     blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
     pairs = (placed.join(blocks, ["label", "cell"])

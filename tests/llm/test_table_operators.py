@@ -44,6 +44,39 @@ def test_vectors_link_like_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(301, 307))
 
 
+def test_links_are_found_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 100)
+    rng = np.random.default_rng(9)
+    made = np.repeat(rng.normal(size=(1_000, 24)), 3, axis=0) + 0.22 * rng.normal(size=(3_000, 24))
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(made)]
+    got = embeddings.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    found = np.zeros(3_000)
+    for r in got:
+        found[r.vec_id] = r.n_links
+    assert linked.sum() > 1_000 and (found <= linked.sum(axis=1)).all()
+    assert found.sum() >= 0.98 * linked.sum()
+
+
+def test_a_vector_is_in_few_cells_however_many_there_are():
+    rng = np.random.default_rng(10)
+    for used in (8, 64):  # directions in which the vectors spread, of 64
+        vectors = rng.normal(size=(4_000, used)) @ np.linalg.qr(rng.normal(size=(64, used)))[0].T
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        moved = vectors + 0.36 * np.linalg.norm(vectors, axis=1)[:, None] * vectors[::-1]
+        moved /= np.linalg.norm(moved, axis=1)[:, None]
+        close = (moved * vectors).sum(axis=1) >= 0.93
+        width = embeddings.border_width(0.93, embeddings.dimensions_used(vectors))
+        centroids = embeddings.spherical_kmeans(vectors, 100, 5)
+        own = [set(embeddings.cells_of(v, centroids, width)) for v in vectors]
+        others = [set(embeddings.cells_of(v, centroids, width)) for v in moved]
+        assert close.sum() > 1_000 and np.mean([bool(a & b) for a, b in zip(own, others)], where=close) >= 0.98
+        assert np.mean([len(cells) for cells in own]) < 8
+
+
 def test_urls_by_a_vocabulary_of_ones_own(spark, tmp_path):
     (tmp_path / "terms.csv").write_text("term,category,weight\nmoho,mould,strict\nrojo,colour,soft\nazul,colour,soft\nñu,animal,strict\n")
     rows = ["http://a.org/moho", "http://a.org/mohoso", "http://a.org/rojo-rojo", "http://rojo.org/AZUL", "http://ñu.org", "http://a.org/casino"]
