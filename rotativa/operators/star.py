@@ -107,25 +107,22 @@ def integrity_checks(facts: DataFrame, newspapers: DataFrame, topics: DataFrame)
     orphan_np = facts.join(np_ids, "id_newspaper", "left_anti").agg(F.count(F.lit(1)).alias("v"))
     orphan_tp = facts.join(tp_ids, "id_topic", "left_anti").agg(F.count(F.lit(1)).alias("v"))
 
-    def name_checks(dim, key, name, prefix):
-        stats = dim.agg(
-            F.sum(F.col(name).isNull().cast("long")).alias("nulls"),
-            (F.count(name) - F.countDistinct(name)).alias("repeats"),
-            (F.coalesce(F.max(key), F.lit(0)) - F.count(F.lit(1))).alias("gaps"))
-        return stats
-
-    np_stats = name_checks(newspapers, "id_newspaper", "newspaper", "newspaper")
-    tp_stats = name_checks(topics, "id_topic", "topic", "topic")
+    def name_checks(dim: DataFrame, key: str, name: str, gaps: str = "") -> DataFrame:
+        """All checks of one dimension from a single pass over it."""
+        checks = {f"{name}_null_name": F.count_if(F.col(name).isNull()),
+                  f"{name}_repeated_name": F.count(name) - F.countDistinct(name)}
+        if gaps:
+            checks[gaps] = F.coalesce(F.max(key), F.lit(0)) - F.count(F.lit(1))
+        found = dim.agg(*[violations.cast("long").alias(check) for check, violations in checks.items()])
+        return found.unpivot([], list(checks), "check", "violations")
+
     fact_rep = (facts.groupBy("date", "id_newspaper", "id_topic").count()
                 .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v")))
     parts = [
         orphan_np.select(F.lit("fact_orphan_newspaper").alias("check"), F.col("v").cast("long").alias("violations")),
         orphan_tp.select(F.lit("fact_orphan_topic").alias("check"), F.col("v").cast("long").alias("violations")),
-        np_stats.select(F.lit("newspaper_null_name").alias("check"), F.coalesce("nulls", F.lit(0)).cast("long").alias("violations")),
-        tp_stats.select(F.lit("topic_null_name").alias("check"), F.coalesce("nulls", F.lit(0)).cast("long").alias("violations")),
-        np_stats.select(F.lit("newspaper_repeated_name").alias("check"), F.col("repeats").cast("long").alias("violations")),
-        tp_stats.select(F.lit("topic_repeated_name").alias("check"), F.col("repeats").cast("long").alias("violations")),
-        np_stats.select(F.lit("newspaper_key_gaps").alias("check"), F.col("gaps").cast("long").alias("violations")),
+        name_checks(newspapers, "id_newspaper", "newspaper", gaps="newspaper_key_gaps"),
+        name_checks(topics, "id_topic", "topic"),
         fact_rep.select(F.lit("fact_repeated_key").alias("check"), F.col("v").cast("long").alias("violations")),
     ]
     out = parts[0]
