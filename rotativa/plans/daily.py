@@ -75,13 +75,17 @@ class DailyLoader:
     # ----- staging and star -------------------------------------------------------
     def stage(self, silver: DataFrame, run_time=None) -> int:
         """Write the three staging tables; returns the number of rows without a newspaper."""
-        rt = _run_time_column(run_time)
         top = counting.top_topics_per_day(counting.topic_counts(silver), self.k)
+        return self.stage_topics(top, silver, run_time)
+
+    def stage_topics(self, top: DataFrame, rows: DataFrame, run_time=None) -> int:
+        """The same from topics that are counted already; ``rows`` has the date and newspaper of everything counted."""
+        rt = _run_time_column(run_time)
         staged = self.warehouse.overwrite_staging(
             "staging_fact_topics_count",
             top.select("date", "newspaper", "topic", "topic_count", rt.alias("creation_date")))
         self.warehouse.overwrite_staging("staging_dim_topics", staged.select("date", "topic", "creation_date").distinct())
-        papers = stored(silver.groupBy("date", "newspaper").agg(F.count(F.lit(1)).alias("rows")), "newspaper-days")
+        papers = stored(rows.groupBy("date", "newspaper").agg(F.count(F.lit(1)).alias("rows")), "newspaper-days")
         self.warehouse.overwrite_staging(
             "staging_dim_newspapers",
             papers.where("newspaper is not null").select("date", "newspaper", rt.alias("creation_date")))
