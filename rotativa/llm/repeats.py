@@ -32,6 +32,9 @@ PAIR_ROUNDS = 2
 PHRASE_RUNS = 10
 #: A symbol holds at most 2 ** PAIR_ROUNDS runs, so a phrase holds fewer than this many more.
 LONGEST_SYMBOL = 2 ** PAIR_ROUNDS
+#: Phrases that hold more than one of so many marks are looked up where the marks are, without a shuffle.
+#: There can't be more such phrases than this number, so sending them to every task is cheap at any size.
+MOST_FREQUENT_PHRASES = 10_000
 #: Text is parsed in batches of about so many words, whatever the length of the documents.
 BATCH_WORDS = 400_000
 
@@ -171,7 +174,11 @@ def _marks(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """(window_key, doc_id, text_tag, at) for the windows that start within a document's ``spans``."""
+    """(window_key, window_check, doc_id, text_tag, at) for the windows that start within a document's ``spans``.
+
+    Key and check are two hashes of the window's words, 96 bits together, so that different windows
+    of even a very large corpus are not taken for equal.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,12 +190,15 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                     np.add.at(edges, spans.field("first").to_numpy(), 1)
                     np.add.at(edges, spans.field("last").to_numpy() + 1, -1)
                     at = np.flatnonzero(np.cumsum(edges))
-                    key = _span_hashes(_names(own), at, at + window)
+                    names = _names(own)
+                    key = _span_hashes(names, at, at + window)
+                    check = (_span_hashes(_mixed(names), at, at + window) >> np.uint64(32)).astype(np.uint32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)), *(pa.repeat(part[c][row], len(at)) for c in ("doc_id", "text_tag")),
-                         pa.array(at.astype(np.int32))], ["window_key", "doc_id", "text_tag", "at"])
+                        [pa.array(key.view(np.int64)), pa.array(check.view(np.int32)),
+                         *(pa.repeat(part[c][row], len(at)) for c in ("doc_id", "text_tag")), pa.array(at.astype(np.int32))],
+                        ["window_key", "window_check", "doc_id", "text_tag", "at"])
 
-    return texts.mapInArrow(hashes, "window_key long, doc_id long, text_tag short, at int")
+    return texts.mapInArrow(hashes, "window_key long, window_check int, doc_id long, text_tag short, at int")
 
 
 def _without(text: bytes, removed: np.ndarray) -> bytes:
@@ -199,6 +209,17 @@ def _without(text: bytes, removed: np.ndarray) -> bytes:
 
 
 _DOCUMENT = ["doc_id", "text_tag"]
+_WINDOW = ["window_key", "window_check"]
+
+
+def _marks_of_shared_phrases(marks: DataFrame) -> DataFrame:
+    """The marks whose phrase different texts have. No task gets all marks of a very frequent phrase."""
+    shared = stored(marks.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"),
+                                             F.count(F.lit(1)).alias("times")).where("a != b").select("key", "times"), "shared-phrases")
+    frequent = F.col("times") * MOST_FREQUENT_PHRASES > marks.count()
+    at_hand = F.broadcast(shared.where(frequent).select("key"))
+    return (marks.join(at_hand, "key", "left_semi")
+            .unionByName(marks.join(at_hand, "key", "left_anti").join(shared.where(~frequent), "key", "left_semi")))
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -208,17 +229,16 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     without repeats have no row.
     """
     keys = texts.where("doc_id is not null").select(*_DOCUMENT, F.xxhash64("text").alias("text_key"))
-    owners = keys.groupBy("text_key").agg(F.min("doc_id").alias("owner"))
-    copies = stored(keys.join(owners, "text_key").where("doc_id > owner").select(*_DOCUMENT).distinct(), "copies")
+    text = ["text_key", "text_tag"]  # hashes of different kinds
+    owners = keys.groupBy(*text).agg(F.min("doc_id").alias("owner"))
+    copies = stored(keys.join(owners, text).where("doc_id > owner").select(*_DOCUMENT).distinct(), "copies")
     marks = stored(_marks(texts, window), "phrases")
-    shared = (marks.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
-              .where("a != b").select("key"))
-    spans = (marks.drop("text_key").join(shared, "key").groupBy(*_DOCUMENT)
+    spans = (_marks_of_shared_phrases(marks).groupBy(*_DOCUMENT)
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")).join(copies, _DOCUMENT, "left_anti"))
     windows = _windows(texts.join(spans, _DOCUMENT, "left"), window)
-    owners = (windows.groupBy("window_key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").select("window_key", "owner"))
-    repeats = (windows.join(owners, "window_key").where("doc_id > owner")
+    owners = (windows.groupBy(*_WINDOW).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+              .where("owner < last").select(*_WINDOW, "owner"))
+    repeats = (windows.join(owners, _WINDOW).where("doc_id > owner")
                .groupBy(*_DOCUMENT).agg(F.collect_set("at").alias("starts")))
     return (repeats.select(*_DOCUMENT, F.lit(False).alias("copied"), "starts")
             .unionByName(copies.select(*_DOCUMENT, F.lit(True).alias("copied"),

@@ -58,7 +58,9 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, large):
     assert np.array_equal(found, simhash._forest(len(ids), i, j))
 
 
-def test_repeats_match_all_windows(spark, documents):
+@pytest.mark.parametrize("most_frequent", [1, 40, 10_000])
+def test_repeats_match_all_windows(spark, documents, monkeypatch, most_frequent):
+    monkeypatch.setattr(repeats, "MOST_FREQUENT_PHRASES", most_frequent)
     docs = [d for d in documents if d[0] is not None]
     first, expected = {}, {}
     for doc_id, text, *_ in sorted(docs, key=lambda d: d[0]):
