@@ -1,4 +1,7 @@
-"""Silver rows as JSON Lines, one folder per day, read back with an explicit schema."""
+"""Silver rows as gzipped JSON Lines, one folder per day, read back with an explicit schema.
+
+Every row holds its title's words four times over, so compression saves most of the space.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,8 @@ from rotativa.sources.partitions import read_partitions, replace_partitions
 
 DAY = "day"
 _STORED = T.StructType(list(schemas.SILVER.fields) + [T.StructField(DAY, T.StringType())])
-_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+# a gzipped file is read by one task, so a large day gets several
+_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "compression": "gzip", "maxRecordsPerFile": "250000"}
 
 
 def write_silver_json(silver: DataFrame, root: str, days) -> None:
