@@ -29,3 +29,10 @@ def test_topics_reported_together_stores_no_texts(spark, tables):
             for r in headline_jobs.topics_reported_together(spark, folder).collect()}
     assert rows == {("gol", "liga"): (1, 3, 1), ("gol", "lluvia"): (1, 3, 2)}
     assert found == [({"date", "topics"}, 5)]
+
+
+def test_both_stop_lists_are_counted_in_one_table(spark, tables):
+    folder, found = tables
+    rows = {r.topic: (r.change, r.count_with, r.count_without) for r in headline_jobs.stop_list_effect(spark, folder).collect()}
+    assert rows == {"gana": ("removed", 0, 2), "gol gana": ("removed", 0, 2), "gana liga": ("removed", 0, 1), "gol liga": ("added", 1, 0)}
+    assert [columns for columns, _ in found] == [{"date", "newspaper", "topic", "count_with", "count_without"}] * 3
