@@ -1,74 +1,210 @@
-"""Latent topics over headline tokens with Spark ML's online LDA.
+"""Latent topics over headline tokens by variational Bayes (LDA).
 
 Words are counted in a fixed number of buckets by their hash, so the model on the driver has the same
-size however many words the headlines hold. Every pass of the fit reads every headline.
+size however many words the headlines hold. Every pass of the fit reads every headline; tasks work on
+many headlines of equal length at once, and only the buckets' sums leave them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotativa.sources.scratch import stored
 
 TOPIC_TERMS = "topic int, term_rank int, term string, weight double"
+_WORDS_AT_ONCE = 1 << 14  # keeps the arrays of one step in the processor's cache
 
 
-def bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")
-
-
-def word_counts(silver: DataFrame, buckets: int) -> DataFrame:
-    """Headline rows with ``features``: how often each bucket's words occur among the non-empty kept tokens."""
-    words = F.transform(F.filter("tokens_clean", lambda t: t != ""), lambda t: bucket(t, buckets))
-    vectorizer = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], "buckets", "features")
-    return vectorizer.transform(silver.withColumn("buckets", F.coalesce(words, F.array().cast("array<string>")))).drop("buckets")
-
+@dataclass
+class TopicModel:
+    """How much of each topic (column) each bucket (row) holds, and how common the topics are."""
 
-def has_words() -> Column:
-    return F.exists("tokens_clean", lambda t: t != "")
+    weights: np.ndarray
+    prior: np.ndarray
 
 
-def fit(silver: DataFrame, k: int = 10, passes: int = 5, seed: int = 7, buckets: int = 1 << 16) -> LDAModel | None:
+def bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def word_buckets(buckets: int) -> Column:
+    """The buckets of a headline's non-empty kept tokens, repeats included."""
+    found = F.transform(F.filter("tokens_clean", lambda t: t != ""), lambda t: bucket(t, buckets))
+    return F.coalesce(found, F.array().cast("array<int>"))
+
+
+def cleaned_once(silver: DataFrame) -> DataFrame:
+    """What the functions below read of ``silver``, written once so that no pass cleans titles again."""
+    return stored(silver.select("date", "newspaper", "title", "tokens_clean"), "model-headlines")
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    z = x + 5.5
+    return np.log(z + 1 / (24 * z) - 37 / (5760 * z**3)) - sum(1 / (x + i) for i in range(6))
+
+
+def _trigamma(x: np.ndarray) -> np.ndarray:
+    z = x + 6
+    return 1 / z + 1 / (2 * z**2) + 1 / (6 * z**3) - 1 / (30 * z**5) + sum(1 / (x + i) ** 2 for i in range(6))
+
+
+def _word_shares(weights: np.ndarray) -> np.ndarray:
+    return np.exp(_digamma(weights) - _digamma(weights.sum(axis=0)))
+
+
+def _together(batches: Iterable[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _of_equal_length(words: pa.ListArray, shares: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of headlines with equally many words, those words (word, headline) and their shares (word, topic, headline)."""
+    starts, values = words.offsets.to_numpy(), words.values.to_numpy()
+    sizes = np.diff(starts)
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        precise = shares if size > 1000 else shares.astype(np.float32)
+        for part in np.array_split(rows, -(-rows.size * size // _WORDS_AT_ONCE)):
+            if part.size:
+                found = values[starts[part] + np.arange(size)[:, None]]
+                yield part, found, np.ascontiguousarray(precise[found].transpose(0, 2, 1))
+
+
+def _mix_shares(mix: np.ndarray) -> np.ndarray:
+    """exp(digamma) of every weight, whose ratios are the topics' shares; in few steps, as it takes most of a pass."""
+    u = mix * (mix + 5)
+    z = mix + 5.5
+    return (z + 1 / (24 * z)) * np.exp(-(2 * mix + 5) * ((3 * u + 20) * u + 24) / (((u + 10) * u + 24) * u))
+
+
+def _topic_mix(held: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Each headline's topic weights (topic, headline) from its words' shares (word, topic, headline)."""
+    base = prior.astype(held.dtype)[:, None]
+    mix = np.ones(held.shape[1:], held.dtype)
+    left, now = np.arange(held.shape[2]), mix
+    while left.size:
+        share = _mix_shares(now)
+        new = base + share * np.einsum("wth,wh->th", held, 1 / np.einsum("wth,th->wh", held, share))
+        moving = np.abs(new - now).sum(axis=0) > 1e-3 * len(prior)
+        now = new
+        if 4 * np.count_nonzero(moving) <= 3 * left.size:
+            mix[:, left] = now
+            stay = np.flatnonzero(moving)
+            left, now, held = left[stay], now.take(stay, 1), held.take(stay, 2)
+    return mix
+
+
+def _one_pass(words: DataFrame, model: TopicModel) -> np.ndarray:
+    """What all headlines give to each bucket and topic; the last row sums the headlines' log topic shares."""
+    shares, prior = _word_shares(model.weights), model.prior
+    buckets, k = shares.shape
+
+    def given(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((k, buckets + 1))
+        for batch in _together(batches):
+            for _, words_of, held in _of_equal_length(batch.column(0), shares):
+                mix = _topic_mix(held, prior)
+                share = _mix_shares(mix)
+                found = 1 / np.einsum("wth,th->wh", held, share)
+                for topic in range(k):
+                    np.add.at(sums[topic], words_of.ravel(), (share[topic] * found).ravel().astype(float))
+                sums[:, -1] += (_digamma(mix) - _digamma(mix.sum(axis=0))).sum(axis=1, dtype=float)
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(row[used]) for row in sums)],
+                                         ["bucket", *(f"t{i}" for i in range(k))])
+
+    parts = words.mapInArrow(given, "bucket int, " + ", ".join(f"t{i} double" for i in range(k)))
+    found = parts.groupBy("bucket").agg(*(F.sum(f"t{i}").alias(f"t{i}") for i in range(k))).toArrow()
+    sums = np.zeros((buckets + 1, k))
+    sums[found["bucket"].to_numpy()] = np.column_stack([found[f"t{i}"].to_numpy() for i in range(k)])
+    sums[:-1] *= shares
+    return sums
+
+
+def _adjusted(prior: np.ndarray, mean_logs: np.ndarray, step: float) -> np.ndarray:
+    """The topics' prior after a Newton step towards the headlines' mean log shares."""
+    slope = mean_logs - _digamma(prior) + _digamma(prior.sum())
+    curve = -_trigamma(prior)
+    shift = (slope / curve).sum() / (1 / _trigamma(prior.sum()) + (1 / curve).sum())
+    new = prior - step * (slope - shift) / curve
+    return new if (new > 0).all() else prior
+
+
+def _start(spark: SparkSession, k: int, seed: int, buckets: int) -> TopicModel:
+    """Spark ML's random topics for ``seed``, before any headline is read."""
+    nothing = spark.createDataFrame([(Vectors.sparse(buckets, {}),)], ["features"])
+    drawn = LDA(k=k, maxIter=0, seed=seed, optimizer="online").fit(nothing)
+    return TopicModel(drawn.topicsMatrix().toArray(), np.full(k, 1 / k))
+
+
+def fit(silver: DataFrame, k: int = 10, passes: int = 5, seed: int = 7, buckets: int = 1 << 16) -> TopicModel | None:
     """Learn ``k`` topics from all headlines that keep a word; None if there are none."""
-    counted = stored(silver.where(has_words()).select("tokens_clean"), "model-words")
-    if counted.isEmpty():
+    words = stored(silver.select(word_buckets(buckets).alias("words")), "model-words")
+    headlines = words.where(F.size("words") > 0).count()
+    if not headlines:
         return None
-    return LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
-               featuresCol="features").fit(word_counts(counted, buckets).select("features"))
+    model = _start(silver.sparkSession, k, seed, buckets)
+    for done in range(1, passes + 1):
+        step = (1 + done) ** -0.51  # later passes change less
+        sums = _one_pass(words, model)
+        model = TopicModel((1 - step) * model.weights + step * (sums[:-1] + 1 / k),
+                           _adjusted(model.prior, sums[-1] / headlines, step))
+    return model
 
 
-def topic_terms(model: LDAModel | None, silver: DataFrame, terms_per_topic: int = 10) -> DataFrame:
+def topic_terms(model: TopicModel | None, silver: DataFrame, terms_per_topic: int = 10) -> DataFrame:
     """(topic, term_rank, term, weight) for each learned topic's leading buckets, named by their most frequent word."""
     if model is None:
         return silver.sparkSession.createDataFrame([], TOPIC_TERMS)
-    described = model.describeTopics(terms_per_topic)
-    pairs = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "found"))
-    pairs = pairs.select("topic", (F.col("pos") + 1).alias("term_rank"), F.col("found.termIndices").cast("string").alias("bucket"),
-                         F.col("found.termWeights").alias("weight"))
-    leading = F.broadcast(pairs.select("bucket").distinct())  # no more than topics x terms_per_topic
+    shares = model.weights / model.weights.sum(axis=0)
+    leading = np.argsort(-shares, axis=0, kind="stable")[:terms_per_topic]
+    pairs = silver.sparkSession.createDataFrame(
+        [(topic, rank, int(b), float(shares[b, topic])) for topic in range(shares.shape[1]) for rank, b in enumerate(leading[:, topic], 1)],
+        "topic int, term_rank int, bucket int, weight double")
+    wanted = F.broadcast(pairs.select("bucket").distinct())  # no more than topics x terms_per_topic
     words = (silver.select(F.explode_outer("tokens_clean").alias("term")).where("term != ''")
-             .withColumn("bucket", bucket(F.col("term"), model.vocabSize())).join(leading, "bucket")
+             .withColumn("bucket", bucket(F.col("term"), len(shares))).join(wanted, "bucket")
              .groupBy("bucket", "term").count()
              .groupBy("bucket").agg(F.min_by("term", F.struct(-F.col("count"), "term")).alias("term")))
     return pairs.join(words, "bucket").select(*(c.split()[0] for c in TOPIC_TERMS.split(", ")))
 
 
-def dominant_topics(model: LDAModel | None, silver: DataFrame) -> DataFrame:
+def dominant_topics(model: TopicModel | None, silver: DataFrame) -> DataFrame:
     """Every headline row with its highest-weight topic (null when it keeps no word)."""
-    rows = ["date", "newspaper", "title"]
+    rows = silver.select("date", "newspaper", "title")
+    names = [*rows.columns, "topic", "weight"]
     if model is None:
-        return silver.select(*rows, F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"))
-    scored = model.transform(word_counts(silver, model.vocabSize())).withColumn("share", vector_to_array("topicDistribution"))
-    best = F.array_max("share")
-    return scored.select(*rows, F.when(has_words(), F.array_position("share", best) - 1).cast("int").alias("topic"),
-                         F.when(has_words(), best).alias("weight"))
+        return rows.select("*", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"))
+    shares, prior = _word_shares(model.weights), model.prior
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _together(batches):
+            topic, weight = np.zeros(len(batch), np.int32), np.full(len(batch), np.nan)
+            for at, _, held in _of_equal_length(batch.column(3), shares):
+                mix = _topic_mix(held, prior)
+                topic[at], weight[at] = mix.argmax(axis=0), mix.max(axis=0) / mix.sum(axis=0)
+            none = np.isnan(weight)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(topic, mask=none), pa.array(weight, mask=none)], names)
+
+    words = silver.select(*rows.columns, word_buckets(len(shares)).alias("words"))
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return words.mapInArrow(scored, f"{types}, topic int, weight double")
 
 
 def match_topics(old: dict[int, dict[str, float]], new: dict[int, dict[str, float]], least: float = 0.3) -> dict[int, int]:

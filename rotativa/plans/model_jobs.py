@@ -15,13 +15,13 @@ from rotativa.sources.partitions import path_exists, read_partitions, replace_pa
 
 def lda_topic_terms(spark: SparkSession, root: str) -> DataFrame:
     """The ten leading terms of every learned topic, with their weights."""
-    silver = common.silver(spark, root)
+    silver = topic_model.cleaned_once(common.silver(spark, root))
     return topic_model.topic_terms(topic_model.fit(silver), silver)
 
 
 def headline_dominant_topic(spark: SparkSession, root: str) -> DataFrame:
     """Each headline row with the learned topic of highest weight."""
-    silver = common.silver(spark, root)
+    silver = topic_model.cleaned_once(common.silver(spark, root))
     return topic_model.dominant_topics(topic_model.fit(silver), silver)
 
 
@@ -33,7 +33,7 @@ def lda_topic_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_model_lda(spark: SparkSession, root: str) -> DataFrame:
     """Headlines per newspaper and learned topic over the whole period, with the topic's terms."""
-    silver = common.silver(spark, root)
+    silver = topic_model.cleaned_once(common.silver(spark, root))
     model = topic_model.fit(silver)
     assigned = topic_model.dominant_topics(model, silver).where(F.col("topic").isNotNull())
     counts = assigned.groupBy("newspaper", "topic").agg(F.count(F.lit(1)).alias("headlines"))
@@ -68,6 +68,7 @@ class LearnedTopicStar:
 
     def load(self, silver: DataFrame, k: int = 10, **fit_options) -> int:
         """Learn topics from ``silver``, store them as a new version and replace its days' counts."""
+        silver = topic_model.cleaned_once(silver)
         model = topic_model.fit(silver, k=k, **fit_options)
         version = (self.topics().agg(F.max("version")).first()[0] or 0) + 1
         old: dict[int, dict[str, float]] = {}

@@ -34,6 +34,15 @@ def test_every_headline_is_read_and_gets_its_theme(spark, headlines):
         assert {r.term for r in terms if {r.topic} == topics[theme]} == set(words)
 
 
+def test_topics_are_the_same_however_headlines_are_spread(headlines):
+    found = []
+    for parts in (1, 7):
+        spread = headlines.repartition(parts)
+        scored = topic_model.dominant_topics(topic_model.fit(spread, k=2, buckets=512), spread.orderBy("date", "newspaper", "tokens_clean"))
+        found.append([r.weight for r in scored.where("topic is not null").collect()])
+    assert len(found[0]) == 300 and found[1] == pytest.approx(found[0], abs=1e-4)
+
+
 def test_a_refit_keeps_keys_and_sees_changed_data(spark, headlines, tmp_dir):
     papers = spark.createDataFrame([(3, "dos", None)], "id_newspaper long, newspaper string, creation_date timestamp")
     star = model_jobs.LearnedTopicStar(spark, tmp_dir, papers)
