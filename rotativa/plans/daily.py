@@ -69,7 +69,7 @@ class DailyLoader:
         write_bronze_csv(bronze, self.bronze_root, days)
         stored = read_bronze_csv(self.spark, self.bronze_root, days)
         silver = cleaning.bronze_to_silver(stored, self.stop_words)
-        write_silver_json(silver, self.silver_root, days)
+        write_silver_json(silver, self.silver_root, days, by_day=True)
         return read_silver_json(self.spark, self.silver_root, days)
 
     # ----- staging and star -------------------------------------------------------

@@ -18,9 +18,10 @@ _STORED = T.StructType(list(schemas.SILVER.fields) + [T.StructField(DAY, T.Strin
 _OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "compression": "gzip", "maxRecordsPerFile": "250000"}
 
 
-def write_silver_json(silver: DataFrame, root: str, days) -> None:
+def write_silver_json(silver: DataFrame, root: str, days, by_day: bool = False) -> None:
+    """Replace the folders of ``days``; ``by_day``: the rows come from files of one day each."""
     out = silver.select(*schemas.SILVER.fieldNames(), F.col("date").alias(DAY))
-    replace_partitions(out, root, "json", DAY, days, _STORED, _OPTIONS)
+    replace_partitions(out, root, "json", DAY, days, _STORED, _OPTIONS, by_day)
 
 
 def read_silver_json(spark: SparkSession, root: str, days=None) -> DataFrame:
