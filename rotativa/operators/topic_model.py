@@ -61,7 +61,7 @@ def _word_shares(weights: np.ndarray) -> np.ndarray:
     return np.exp(_digamma(weights) - _digamma(weights.sum(axis=0)))
 
 
-def _together(batches: Iterable[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+def _together(batches: Iterable[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at least ``rows``, but for the last."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -73,17 +73,10 @@ def _together(batches: Iterable[pa.RecordBatch], rows: int = 1 << 16) -> Iterato
         yield pa.concat_batches(held)
 
 
-def _of_equal_length(words: pa.ListArray, shares: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Positions of headlines with equally many words, those words (word, headline) and their shares (word, topic, headline)."""
-    starts, values = words.offsets.to_numpy(), words.values.to_numpy()
-    sizes = np.diff(starts)
-    for size in np.unique(sizes[sizes > 0]):
-        rows = np.flatnonzero(sizes == size)
-        precise = shares if size > 1000 else shares.astype(np.float32)
-        for part in np.array_split(rows, -(-rows.size * size // _WORDS_AT_ONCE)):
-            if part.size:
-                found = values[starts[part] + np.arange(size)[:, None]]
-                yield part, found, np.ascontiguousarray(precise[found].transpose(0, 2, 1))
+def _chunks(rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows``, which are in order of size, in parts of about ``_WORDS_AT_ONCE`` words and of similar sizes."""
+    full, alike = np.cumsum(sizes[rows]) // _WORDS_AT_ONCE, np.ceil(2 * np.log2(sizes[rows]))
+    yield from np.split(rows, np.flatnonzero(np.diff(full) + np.diff(alike)) + 1)
 
 
 def _mix_shares(mix: np.ndarray) -> np.ndarray:
@@ -93,21 +86,51 @@ def _mix_shares(mix: np.ndarray) -> np.ndarray:
     return (z + 1 / (24 * z)) * np.exp(-(2 * mix + 5) * ((3 * u + 20) * u + 24) / (((u + 10) * u + 24) * u))
 
 
-def _topic_mix(held: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Each headline's topic weights (topic, headline) from its words' shares (word, topic, headline)."""
-    base = prior.astype(held.dtype)[:, None]
-    mix = np.ones(held.shape[1:], held.dtype)
-    left, now = np.arange(held.shape[2]), mix
-    while left.size:
-        share = _mix_shares(now)
-        new = base + share * np.einsum("wth,wh->th", held, 1 / np.einsum("wth,th->wh", held, share))
-        moving = np.abs(new - now).sum(axis=0) > 1e-3 * len(prior)
-        now = new
-        if 4 * np.count_nonzero(moving) <= 3 * left.size:
-            mix[:, left] = now
-            stay = np.flatnonzero(moving)
-            left, now, held = left[stay], now.take(stay, 1), held.take(stay, 2)
-    return mix
+class _Headlines:
+    """The words of many headlines, as shares of the topics; they are worked on in order of their length."""
+
+    def __init__(self, words: pa.ListArray, shares: np.ndarray):
+        self.starts, self.values = words.offsets.to_numpy()[:-1], words.values.to_numpy()
+        self.sizes = np.diff(words.offsets.to_numpy())
+        order = np.argsort(self.sizes, kind="stable")
+        self.rows = order[self.sizes[order] > 0]
+        none = np.vstack([shares, np.zeros(shares.shape[1])]).T  # the last bucket fills up shorter headlines
+        self.precise, self.quick = np.ascontiguousarray(none), np.ascontiguousarray(none, np.float32)
+
+    def words(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Buckets (word, headline) of the headlines in ``part``, and their shares (topic, word, headline)."""
+        place = np.arange(self.sizes[part[-1]])[:, None]
+        held = place < self.sizes[part]
+        found = np.where(held, self.values[np.where(held, self.starts[part] + place, 0)], self.quick.shape[1] - 1)
+        return found, (self.precise if len(place) > 1000 else self.quick).take(found, 1)
+
+    def topic_mix(self, prior: np.ndarray) -> np.ndarray:
+        """Each headline's topic weights (topic, headline).
+
+        Those that need more steps than most are put together again every few steps, so that the last ones
+        don't keep small arrays busy.
+        """
+        mix = np.ones((len(prior), self.sizes.size))
+        left, steps = self.rows, 8
+        while left.size:
+            moving = []
+            for part in _chunks(left, self.sizes):
+                found, held = self.words(part)
+                unused = (found == self.quick.shape[1] - 1).astype(held.dtype)
+                base, new = prior.astype(held.dtype)[:, None], mix[:, part].astype(held.dtype)
+                now = new
+                for _ in range(steps):
+                    before, now, share = now, new, _mix_shares(new)
+                    new = base + share * np.einsum("twh,wh->th", held, 1 / (np.einsum("twh,th->wh", held, share) + unused))
+                change, last = np.abs(now - before).sum(axis=0), np.abs(new - now).sum(axis=0)
+                on = last > 1e-3 * len(prior)
+                # steps shrink by an even rate, so that their sum tells where a slow headline is going
+                ahead = np.where(on, last / np.maximum(change - last, last / 10 + 1e-9), 0)
+                mix[:, part] = np.maximum(new + ahead * (new - now), base)
+                moving.append(on)
+            left = left[np.concatenate(moving)]
+            steps = max(8, min(64, self.rows.size // (8 * left.size + 1)))
+        return mix
 
 
 def _one_pass(words: DataFrame, model: TopicModel) -> np.ndarray:
@@ -118,13 +141,17 @@ def _one_pass(words: DataFrame, model: TopicModel) -> np.ndarray:
     def given(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((k, buckets + 1))
         for batch in _together(batches):
-            for _, words_of, held in _of_equal_length(batch.column(0), shares):
-                mix = _topic_mix(held, prior)
-                share = _mix_shares(mix)
-                found = 1 / np.einsum("wth,th->wh", held, share)
+            headlines = _Headlines(batch.column(0), shares)
+            mixes = headlines.topic_mix(prior)
+            for part in _chunks(headlines.rows, headlines.sizes):
+                words_of, held = headlines.words(part)
+                mix, used = mixes[:, part], words_of.ravel() < buckets
+                share = _mix_shares(mix.astype(held.dtype))
+                with np.errstate(divide="ignore"):
+                    found = 1 / np.einsum("twh,th->wh", held, share)
                 for topic in range(k):
-                    np.add.at(sums[topic], words_of.ravel(), (share[topic] * found).ravel().astype(float))
-                sums[:, -1] += (_digamma(mix) - _digamma(mix.sum(axis=0))).sum(axis=1, dtype=float)
+                    np.add.at(sums[topic], words_of.ravel()[used], (share[topic] * found).ravel()[used].astype(float))
+                sums[:, -1] += (_digamma(mix) - _digamma(mix.sum(axis=0))).sum(axis=1)
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(row[used]) for row in sums)],
                                          ["bucket", *(f"t{i}" for i in range(k))])
@@ -195,11 +222,9 @@ def dominant_topics(model: TopicModel | None, silver: DataFrame) -> DataFrame:
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _together(batches):
-            topic, weight = np.zeros(len(batch), np.int32), np.full(len(batch), np.nan)
-            for at, _, held in _of_equal_length(batch.column(3), shares):
-                mix = _topic_mix(held, prior)
-                topic[at], weight[at] = mix.argmax(axis=0), mix.max(axis=0) / mix.sum(axis=0)
-            none = np.isnan(weight)
+            headlines = _Headlines(batch.column(3), shares)
+            mix, none = headlines.topic_mix(prior), headlines.sizes == 0
+            topic, weight = mix.argmax(axis=0).astype(np.int32), mix.max(axis=0) / mix.sum(axis=0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(topic, mask=none), pa.array(weight, mask=none)], names)
 
     words = silver.select(*rows.columns, word_buckets(len(shares)).alias("words"))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rotativa.operators import topic_model
@@ -76,3 +78,15 @@ def test_no_headlines_give_no_topics(spark, headlines, tmp_dir):
     star = model_jobs.LearnedTopicStar(spark, tmp_dir, papers)
     star.load(nothing)
     assert star.facts().count() == star.topics().count() == 0
+
+
+def test_headlines_of_all_lengths_are_worked_on_together():
+    rng = np.random.default_rng(3)
+    shares, prior = rng.random((40, 3)), np.full(3, 0.3)
+    words = [rng.integers(0, 40, n).tolist() for n in [0, 1500, *range(60), 3]]
+    mix = topic_model._Headlines(pa.array(words, pa.list_(pa.int32())), shares).topic_mix(prior)
+    for held, found in zip(words, mix.T):
+        if held:
+            share = np.exp(topic_model._digamma(found))
+            again = prior + share * (shares[held] / (shares[held] @ share)[:, None]).sum(axis=0)
+            assert np.abs(again - found).sum() < 5e-3
