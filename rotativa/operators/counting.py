@@ -107,6 +107,6 @@ def order_by_count(counts: DataFrame) -> DataFrame:
     indexed = global_index(terms, [F.asc("date"), F.asc("kind"), F.desc("count"),
                                               F.asc("newspaper"), F.asc("term")], "_i")
     firsts = indexed.groupBy("date", "kind").agg(F.min("_i").alias("_first"))
-    return (indexed.join(firsts, ["date", "kind"])
+    return (indexed.join(F.broadcast(firsts), ["date", "kind"])  # two rows a day; the counts stay where they are
             .select("date", "kind", (F.col("_i") - F.col("_first") + 1).alias("position"),
                     "newspaper", "term", "count"))

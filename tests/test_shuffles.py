@@ -1,5 +1,6 @@
 """Jobs that should move few rows between tasks."""
 
+from rotativa.operators import counting
 from rotativa.plans import headline_jobs
 
 
@@ -16,3 +17,15 @@ def test_mentions_and_occurrences_come_from_one_count(spark, tmp_dir):
         "gol": (2, 4), "gol gol": (1, 2), "liga": (1, 1), "liga gol": (1, 1), "": (1, 1)}
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("HashAggregate") == 2  # partial and final
+
+
+def test_ranked_counts_are_not_sent_again_for_their_day(spark):
+    rows = [("2024-03-01", "uno", "gol", 3, False), ("2024-03-01", "dos", "gol", 5, False), ("2024-03-01", "uno", "gol liga", 1, True)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = counting.order_by_count(spark.createDataFrame(rows, "date string, newspaper string, topic string, topic_count long, is_bigram boolean"))
+        assert {(r.kind, r.position, r.newspaper) for r in found.collect()} == {("token", 1, "dos"), ("token", 2, "uno"), ("bigram", 1, "uno")}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
