@@ -76,7 +76,8 @@ def _together(batches: Iterable[pa.RecordBatch], rows: int = 1 << 18) -> Iterato
 def _chunks(rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """``rows``, which are in order of size, in parts of about ``_WORDS_AT_ONCE`` words and of similar sizes."""
     full, alike = np.cumsum(sizes[rows]) // _WORDS_AT_ONCE, np.ceil(2 * np.log2(sizes[rows]))
-    yield from np.split(rows, np.flatnonzero(np.diff(full) + np.diff(alike)) + 1)
+    if rows.size:
+        yield from np.split(rows, np.flatnonzero(np.diff(full) + np.diff(alike)) + 1)
 
 
 def _mix_shares(mix: np.ndarray) -> np.ndarray:

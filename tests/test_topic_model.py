@@ -90,3 +90,9 @@ def test_headlines_of_all_lengths_are_worked_on_together():
             share = np.exp(topic_model._digamma(found))
             again = prior + share * (shares[held] / (shares[held] @ share)[:, None]).sum(axis=0)
             assert np.abs(again - found).sum() < 5e-3
+
+
+def test_headlines_without_words_have_nothing_to_work_on():
+    empty = topic_model._Headlines(pa.array([[], []], pa.list_(pa.int32())), np.ones((40, 3)))
+    assert list(topic_model._chunks(empty.rows, empty.sizes)) == []
+    assert empty.topic_mix(np.full(3, 0.3)).shape == (3, 2)
