@@ -108,29 +108,37 @@ class _Headlines:
     def topic_mix(self, prior: np.ndarray) -> np.ndarray:
         """Each headline's topic weights (topic, headline).
 
-        Those that need more steps than most are put together again every few steps, so that the last ones
-        don't keep small arrays busy.
+        Two steps tell how fast a headline's weights move and how that changes, and so where they are going; they
+        are taken there at once. Headlines that still move are then put together again. Each round ends in more
+        plain steps than the last, which settle weights that would be taken to and fro.
         """
         mix = np.ones((len(prior), self.sizes.size))
-        left, steps = self.rows, 8
+        left, plain, still = self.rows, 0, 1e-3 * len(prior)
         while left.size:
             moving = []
             for part in _chunks(left, self.sizes):
                 found, held = self.words(part)
                 unused = (found == self.quick.shape[1] - 1).astype(held.dtype)
-                base, new = prior.astype(held.dtype)[:, None], mix[:, part].astype(held.dtype)
-                now = new
-                for _ in range(steps):
-                    before, now, share = now, new, _mix_shares(new)
-                    new = base + share * np.einsum("twh,wh->th", held, 1 / (np.einsum("twh,th->wh", held, share) + unused))
-                change, last = np.abs(now - before).sum(axis=0), np.abs(new - now).sum(axis=0)
-                on = last > 1e-3 * len(prior)
-                # steps shrink by an even rate, so that their sum tells where a slow headline is going
-                ahead = np.where(on, last / np.maximum(change - last, last / 10 + 1e-9), 0)
-                mix[:, part] = np.maximum(new + ahead * (new - now), base)
+                base, now = prior.astype(held.dtype)[:, None], mix[:, part].astype(held.dtype)
+
+                def step(weights: np.ndarray) -> np.ndarray:
+                    share = _mix_shares(weights)
+                    return base + share * np.einsum("twh,wh->th", held, 1 / (np.einsum("twh,th->wh", held, share) + unused))
+
+                for pair in range(4 + plain):
+                    first = step(now)
+                    second = step(first)
+                    on = np.abs(second - first).sum(axis=0) > still
+                    if pair < 4:
+                        speed, bend = first - now, second - 2 * first + now
+                        far = np.sqrt((speed**2).sum(axis=0) / np.maximum((bend**2).sum(axis=0), 1e-20))
+                        far = np.where(on, np.maximum(far, 1), 1)  # 1 leads to where the second step did
+                        # no topic loses more than most of its weight, as it would hardly get any back
+                        second = np.maximum(now + far * (2 * speed + far * bend), base + (second - base) / 4)
+                    now = second
+                mix[:, part] = now
                 moving.append(on)
-            left = left[np.concatenate(moving)]
-            steps = max(8, min(64, self.rows.size // (8 * left.size + 1)))
+            left, plain = left[np.concatenate(moving)], plain + 1
         return mix
 
 
@@ -213,9 +221,9 @@ def topic_terms(model: TopicModel | None, silver: DataFrame, terms_per_topic: in
     return pairs.join(words, "bucket").select(*(c.split()[0] for c in TOPIC_TERMS.split(", ")))
 
 
-def dominant_topics(model: TopicModel | None, silver: DataFrame) -> DataFrame:
-    """Every headline row with its highest-weight topic (null when it keeps no word)."""
-    rows = silver.select("date", "newspaper", "title")
+def dominant_topics(model: TopicModel | None, silver: DataFrame, columns: tuple[str, ...] = ("date", "newspaper", "title")) -> DataFrame:
+    """Every headline row's ``columns`` with its highest-weight topic (null when it keeps no word)."""
+    rows = silver.select(*columns)
     names = [*rows.columns, "topic", "weight"]
     if model is None:
         return rows.select("*", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"))
@@ -223,10 +231,10 @@ def dominant_topics(model: TopicModel | None, silver: DataFrame) -> DataFrame:
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _together(batches):
-            headlines = _Headlines(batch.column(3), shares)
+            headlines = _Headlines(batch.column(len(columns)), shares)
             mix, none = headlines.topic_mix(prior), headlines.sizes == 0
             topic, weight = mix.argmax(axis=0).astype(np.int32), mix.max(axis=0) / mix.sum(axis=0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(topic, mask=none), pa.array(weight, mask=none)], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(topic, mask=none), pa.array(weight, mask=none)], names)
 
     words = silver.select(*rows.columns, word_buckets(len(shares)).alias("words"))
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)

@@ -96,3 +96,13 @@ def test_headlines_without_words_have_nothing_to_work_on():
     empty = topic_model._Headlines(pa.array([[], []], pa.list_(pa.int32())), np.ones((40, 3)))
     assert list(topic_model._chunks(empty.rows, empty.sizes)) == []
     assert empty.topic_mix(np.full(3, 0.3)).shape == (3, 2)
+
+
+def test_long_headlines_of_nearly_equal_topics_settle_soon(monkeypatch):
+    rng = np.random.default_rng(4)
+    shares, prior, steps, one_step = rng.gamma(100, 0.01, (500, 10)), np.full(10, 0.1), [], topic_model._mix_shares
+    monkeypatch.setattr(topic_model, "_mix_shares", lambda mix: steps.append(mix.shape[1]) or one_step(mix))
+    words = [rng.integers(0, 500, n).tolist() for n in range(400, 440)]
+    mix = topic_model._Headlines(pa.array(words, pa.list_(pa.int32())), shares).topic_mix(prior)
+    assert np.allclose(mix.sum(axis=0), [1 + len(held) for held in words], rtol=1e-3)
+    assert sum(steps) < 150 * len(words)
