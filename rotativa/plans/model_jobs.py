@@ -27,7 +27,8 @@ def headline_dominant_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def lda_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Headlines per day, newspaper and dominant learned topic."""
-    assigned = headline_dominant_topic(spark, root).where(F.col("topic").isNotNull())
+    silver = topic_model.cleaned_once(common.silver(spark, root))
+    assigned = topic_model.dominant_topics(topic_model.fit(silver), silver, ("date", "newspaper")).where(F.col("topic").isNotNull())
     return assigned.groupBy("date", "newspaper", "topic").agg(F.count(F.lit(1)).alias("headlines"))
 
 
@@ -35,7 +36,7 @@ def topic_model_lda(spark: SparkSession, root: str) -> DataFrame:
     """Headlines per newspaper and learned topic over the whole period, with the topic's terms."""
     silver = topic_model.cleaned_once(common.silver(spark, root))
     model = topic_model.fit(silver)
-    assigned = topic_model.dominant_topics(model, silver).where(F.col("topic").isNotNull())
+    assigned = topic_model.dominant_topics(model, silver, ("newspaper",)).where(F.col("topic").isNotNull())
     counts = assigned.groupBy("newspaper", "topic").agg(F.count(F.lit(1)).alias("headlines"))
     terms = (topic_model.topic_terms(model, silver).groupBy("topic")
              .agg(F.sort_array(F.collect_list(F.struct("term_rank", "term"))).alias("t"))
@@ -87,7 +88,7 @@ class LearnedTopicStar:
         added.write.mode("append").parquet(f"{self.folder}/newspapers")
         papers = self.newspapers().groupBy("newspaper").agg(F.min("id_newspaper").alias("id_newspaper"))
         key = F.create_map(*(F.lit(x) for pair in keys.items() for x in pair)) if keys else F.create_map().cast("map<int,int>")
-        facts = (topic_model.dominant_topics(model, silver).where("topic is not null").join(papers, "newspaper")
+        facts = (topic_model.dominant_topics(model, silver, ("date", "newspaper")).where("topic is not null").join(papers, "newspaper")
                  .groupBy("date", "id_newspaper", key[F.col("topic")].cast("long").alias("id_topic"))
                  .agg(F.count(F.lit(1)).alias("headlines")).withColumn("version", F.lit(version)))
         days = [r.date for r in silver.select("date").distinct().collect()]

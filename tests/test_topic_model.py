@@ -106,3 +106,9 @@ def test_long_headlines_of_nearly_equal_topics_settle_soon(monkeypatch):
     mix = topic_model._Headlines(pa.array(words, pa.list_(pa.int32())), shares).topic_mix(prior)
     assert np.allclose(mix.sum(axis=0), [1 + len(held) for held in words], rtol=1e-3)
     assert sum(steps) < 150 * len(words)
+
+
+def test_topics_are_found_for_the_asked_columns_alone(headlines):
+    model = topic_model.fit(headlines, k=2, buckets=512)
+    assert topic_model.dominant_topics(model, headlines, ("newspaper",)).columns == ["newspaper", "topic", "weight"]
+    assert topic_model.dominant_topics(None, headlines, ("newspaper",)).columns == ["newspaper", "topic", "weight"]
