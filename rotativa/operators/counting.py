@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotativa.sources.scratch import stored
+
 
 def _explode_terms(df: DataFrame, array: Column, name: str, keys: list[str]) -> DataFrame:
     # explode_outer keeps the optimizer from inferring a size(...) > 0 filter on the
@@ -48,15 +50,17 @@ def topic_counts(silver: DataFrame, keys: tuple[str, ...] = ("date", "newspaper"
 
 
 def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int,
-          rank_name: str = "rank") -> DataFrame:
+          rank_name: str = "rank", ties: bool = False) -> DataFrame:
     """The first ``k`` rows of each partition in a total order, with their 1-based rank.
 
+    With ``ties`` the order need not be total, and all rows equal to the last one are kept.
+
     A ``row_number() <= k`` filter becomes a group limit that keeps at most ``k`` rows per
     partition key in every task before the shuffle, so the window never sees more than
     ``k`` rows per key from each task.
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return (df.withColumn(rank_name, F.row_number().over(w))
+    return (df.withColumn(rank_name, (F.rank() if ties else F.row_number()).over(w))
             .where(F.col(rank_name) <= k))
 
 
@@ -67,6 +71,23 @@ def top_topics_per_day(counts: DataFrame, k: int = 200) -> DataFrame:
     return ranked.select("date", "rank", "newspaper", "topic", "topic_count")
 
 
+def top_topics_of_stored(silver: DataFrame, k: int = 200) -> DataFrame:
+    """``top_topics_per_day`` of all topics of ``silver``, a table that is cheap to read twice.
+
+    A word pair occurs no more often than either of its words. So words are counted first, and then only
+    the pairs of words that are as frequent as the day's last place among words; few counts travel.
+    """
+    words = top_k(term_counts(silver, F.col("tokens_clean"), "topic", count_name="topic_count"), ["date"],
+                  [F.desc("topic_count")], k, "place", ties=True)
+    words = stored(words, "frequent-words")
+    pairs = _explode_terms(silver.where(F.col("newspaper").isNotNull()), F.col("bigrams"), "topic", ["date", "newspaper"])
+    for place in (1, -1):
+        word = words.select("date", "newspaper", F.col("topic").alias("word"))
+        pairs = pairs.withColumn("word", F.substring_index("topic", " ", place)).join(word, ["date", "newspaper", "word"], "left_semi")
+    counts = pairs.groupBy("date", "newspaper", "topic").agg(F.count(F.lit(1)).alias("topic_count"))
+    return top_topics_per_day(words.drop("place").unionByName(counts), k)
+
+
 def approx_top_topics_per_day(silver: DataFrame, k: int = 200, slices: int = 8, tracked: int = 1 << 14) -> DataFrame:
     """Per date, about the k largest (newspaper, topic) counts, from sketches instead of a count of every pair.
 

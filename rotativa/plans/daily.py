@@ -75,7 +75,7 @@ class DailyLoader:
     # ----- staging and star -------------------------------------------------------
     def stage(self, silver: DataFrame, run_time=None) -> int:
         """Write the three staging tables; returns the number of rows without a newspaper."""
-        top = counting.top_topics_per_day(counting.topic_counts(silver), self.k)
+        top = counting.top_topics_of_stored(silver, self.k)
         return self.stage_topics(top, silver, run_time)
 
     def stage_topics(self, top: DataFrame, rows: DataFrame, run_time=None) -> int:
