@@ -20,6 +20,8 @@ DAY = "day"
 WRITE_OPTIONS = {
     "header": "true", "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    # titles may hold newlines, so a file is read by one task, compressed or not; a large day gets several
+    "compression": "gzip", "maxRecordsPerFile": "250000",
 }
 READ_OPTIONS = {
     "header": "true", "sep": ";", "quote": '"', "escape": '"', "multiLine": "true",
