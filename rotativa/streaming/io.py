@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rotativa.sources.partitions import unsorted_writes
+
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,13 +23,17 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.Str
 
 def run_to_files(stream: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None,
                  fmt: str = "parquet") -> None:
-    """Process everything available into an append-only file sink, then stop."""
+    """Process everything available into an append-only file sink, then stop.
+
+    Rows go straight into the files of their partitions, as sorting them first would write them all to disk once more.
+    """
     writer = (stream.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink)
+              .option("checkpointLocation", checkpoint).option("path", sink).option("compression", "zstd")
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.start().awaitTermination()
+    with unsorted_writes(stream.sparkSession, 100 if partition_by else 0):
+        writer.start().awaitTermination()
 
 
 def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
