@@ -20,9 +20,10 @@ def topic_spellings(headlines: DataFrame, stop_words: list[str]) -> DataFrame:
 
     A pair is written as the title's text from its first word to its second, stop words between them included.
     """
-    pieces = headlines.select(F.split("title", " ", -1).alias("pieces"))
-    words = pieces.withColumn("words", F.transform("pieces", lambda piece, at: F.struct(
-        text.clean_title(piece).alias("token"), at.alias("at"))))
+    # spaces stay where they are when a title is stripped, so its words and its text split into equally many pieces
+    pieces = headlines.select(F.split("title", " ", -1).alias("pieces"),
+                              F.split(F.lower(text.strip_characters("title")), " ", -1).alias("tokens"))
+    words = pieces.withColumn("words", F.transform("tokens", lambda token, at: F.struct(token.alias("token"), at.alias("at"))))
     kept = words.withColumn("kept", F.filter("words", lambda w: (w.token != "") & ~w.token.isin(stop_words)))
 
     def spelling(topic, first, last):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotativa import schemas
+from rotativa.functions import text
 from rotativa.operators import cleaning, counting, quality, star
 from rotativa.operators.stopwords import load_stop_set
 from rotativa.plans import common
@@ -71,8 +72,9 @@ def load_dim_newspapers(spark: SparkSession, root: str) -> DataFrame:
 
 def load_dim_topics(spark: SparkSession, root: str) -> DataFrame:
     """The topic dimension after loading every day's top 200 topics in order."""
-    return _extended(spark, Lake(spark, root).known_topics(), common.top_topics(spark, root).select("date", "topic"),
-                     "topic", "id_topic")
+    words = stored(common.silver(spark, root).select("date", "newspaper", "tokens_clean"), "kept-words")
+    top = counting.top_topics_of_stored(words.withColumn("bigrams", text.bigrams("tokens_clean")), common.DEFAULT_K)
+    return _extended(spark, Lake(spark, root).known_topics(), top.select("date", "topic"), "topic", "id_topic")
 
 
 def load_fact_topics(spark: SparkSession, root: str) -> DataFrame:

@@ -11,3 +11,10 @@ def test_a_label_is_the_usual_spelling(spark):
     found = label_topics(topics, topic_spellings(spark.createDataFrame([(t,) for t in titles], "title string"), ["el", "de", "y", "hoy"]))
     assert [tuple(r)[2:] for r in found.orderBy("id_topic").collect()] == [
         ("Consejo de Ministros", 2), ("1.500", 2), ("Camión", 1), (None, 0), (None, 0), (None, 0), ("Ministros", 2), ("Ministros", 2)]
+
+
+def test_titles_are_stripped_once_not_word_by_word(spark):
+    rows = [("La\tCopa  del-Rey, hoy ",), ("",), (None,), (" \n ",)]
+    found = topic_spellings(spark.createDataFrame(rows, "title string"), ["del", "hoy"])
+    assert {tuple(r) for r in found.collect()} == {("lacopa", "La\tCopa", 1), ("delrey", "del-Rey,", 1), ("lacopa delrey", "La\tCopa  del-Rey,", 1)}
+    assert "regexp_replace(lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
